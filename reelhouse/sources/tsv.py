@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import normalize_columns
@@ -86,6 +86,7 @@ def write_tsv(df: DataFrame, path: str, compression: str | None = None, mode: st
        .option("nullValue", NULL_TEXT)
        .option("quote", "")
        .option("escape", "")
+       .option("emptyValue", "")
        .option("compression", compression or "none")
        .save(path))
 
@@ -121,3 +122,26 @@ def file_row_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.size(F.split(F.col("_first.value"), "\t", -1)).cast("int").alias("columns"),
         (F.col("_non_blank") - 1).cast("bigint").alias("rows"),
     )
+
+
+def with_line_numbers(df: DataFrame, column: str = "line_no") -> DataFrame:
+    """Add each row's 0-based position within its source file, in file order.
+
+    ``df`` must come straight from a file scan. Rows of one file split stay
+    in file order inside their task, and splits are ordered by their start
+    offset, so the position is the number of rows in earlier splits of the
+    same file plus the position within the split. Only one count per split
+    is aggregated and broadcast back; no task ever sees a whole file.
+    """
+    tagged = df.withColumns({
+        "_file": F.col("_metadata.file_path"),
+        "_start": F.col("_metadata.file_block_start"),
+        "_mid": F.monotonically_increasing_id(),
+    })
+    splits = tagged.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_start", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return (tagged.join(F.broadcast(offsets), ["_file", "_start"])
+            .withColumn(column, F.col("_offset") + F.col("_mid") - F.col("_first"))
+            .drop("_file", "_start", "_mid", "_first", "_offset"))
