@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +40,11 @@ def assign_ids(df: DataFrame, keys: Sequence[str], id_col: str, start: int = 0,
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = key_order(keys)
-    pinned = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Cached first so that writing the checkpoint does not compute the input again.
+    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    pinned = ranged.checkpoint(eager=True)
+    ranged.unpersist()
     tagged = pinned.withColumns({
         "_id_part": F.spark_partition_id(),
         "_id_pos": F.monotonically_increasing_id()

@@ -116,14 +116,8 @@ def empty_state(target: KeyedTarget, spark) -> DataFrame:
     ).select(*target.state_columns())
 
 
-def fold(target: KeyedTarget, state: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Merge ``changes`` into ``state`` by key; new keys get a NULL id.
-
-    The result has the state layout (public plus hidden version columns).
-    """
-    batch = changes_as_state(target, changes)
-    if state is not None:
-        batch = state.select(*target.state_columns()).unionByName(batch)
+def _aggregate(target: KeyedTarget, rows: DataFrame) -> DataFrame:
+    """One row per key: per-column greatest (sequence, tie, value), latest audit, kept id."""
     aggs = []
     for c in target.value_columns:
         parts = [F.col(SEQ_PREFIX + c).alias("s")]
@@ -137,7 +131,7 @@ def fold(target: KeyedTarget, state: DataFrame | None, changes: DataFrame) -> Da
     aggs.append(F.max(F.struct(*[F.col(a) for a in AUDIT_COLUMNS])).alias("_w__audit"))
     if target.id_col:
         aggs.append(F.max(target.id_col).alias(target.id_col))
-    merged = batch.groupBy(*target.keys).agg(*aggs)
+    merged = rows.groupBy(*target.keys).agg(*aggs)
     out = {}
     for c in target.value_columns:
         out[c] = F.col(f"_w__{c}.v")
@@ -149,6 +143,37 @@ def fold(target: KeyedTarget, state: DataFrame | None, changes: DataFrame) -> Da
     return merged.withColumns(out).select(*target.state_columns())
 
 
+def _split_state(target: KeyedTarget, state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """State rows whose key the batch touches, and the rest (NULL-safe key match)."""
+    keys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in target.keys]).distinct()
+    on = key_columns_match(target.keys, "_k_")
+    stored = state.select(*target.state_columns())
+    return stored.join(keys, on, "left_semi"), stored.join(keys, on, "left_anti")
+
+
+def fold(target: KeyedTarget, state: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Merge ``changes`` into ``state`` by key; new keys get a NULL id.
+
+    Only state rows whose key occurs in the batch are re-aggregated; the
+    others pass through a semi/anti join unchanged. When the batch is small
+    (a daily load against a large table), adaptive execution broadcasts the
+    batch's keys and the untouched state is never shuffled. The result has
+    the state layout (public plus hidden version columns).
+    """
+    touched, untouched = fold_parts(target, state, changes)
+    return touched if untouched is None else untouched.unionByName(touched)
+
+
+def fold_parts(target: KeyedTarget, state: DataFrame | None,
+               changes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """(re-aggregated rows of keys in the batch, untouched state rows or None)."""
+    batch = changes_as_state(target, changes)
+    if state is None:
+        return _aggregate(target, batch), None
+    touched, untouched = _split_state(target, state, batch)
+    return _aggregate(target, touched.unionByName(batch)), untouched
+
+
 def state_max_id(target: KeyedTarget, state: DataFrame | None) -> int:
     """Largest id stored so far (0 for an empty target): one scalar."""
     if state is None or not target.id_col:
@@ -173,21 +198,24 @@ def upsert(target: KeyedTarget, state: DataFrame | None, changes: DataFrame) ->
     """Fold ``changes`` into ``state``; keys without an id get the next ids.
 
     Ids are dense and follow ascending key order within the batch of new
-    keys; existing ids never change. The folded table is cached (memory,
-    spilling to disk) because it is read twice: once for rows that keep
-    their id and once for new keys. Losing a cached block only means
-    recomputing the deterministic fold. Call ``release()`` after writing.
+    keys; existing ids never change. The re-aggregated rows are cached
+    (memory, spilling to disk) because they are read twice: once for rows
+    that keep their id and once for new keys. Losing a cached block only
+    means recomputing the deterministic fold. Call ``release()`` after writing.
     """
-    folded = fold(target, state, changes)
-    if not target.id_col:
-        return UpsertResult(folded, [])
-    idc = target.id_col
-    top = state_max_id(target, state)
-    folded = folded.persist(StorageLevel.MEMORY_AND_DISK)
-    known = folded.filter(F.col(idc).isNotNull())
-    fresh = folded.filter(F.col(idc).isNull()).drop(idc)
-    numbered = assign_ids(fresh, target.keys, idc, start=top)
-    return UpsertResult(known.unionByName(numbered.select(*folded.columns)), [folded])
+    touched, untouched = fold_parts(target, state, changes)
+    cached = []
+    if target.id_col:
+        idc = target.id_col
+        top = state_max_id(target, state)
+        touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(touched)
+        known = touched.filter(F.col(idc).isNotNull())
+        fresh = touched.filter(F.col(idc).isNull()).drop(idc)
+        numbered = assign_ids(fresh, target.keys, idc, start=top)
+        touched = known.unionByName(numbered.select(*known.columns))
+    table = touched if untouched is None else untouched.unionByName(touched)
+    return UpsertResult(table, cached)
 
 
 def public_view(target: KeyedTarget, state: DataFrame) -> DataFrame:
@@ -215,10 +243,10 @@ def with_unknown_member(df: DataFrame, values: dict, load_dt: dt.datetime,
     return df.unionByName(row.select(*df.columns))
 
 
-def key_columns_equal(keys: Sequence[str], left: str = "l", right: str = "r"):
-    """NULL-safe equality of two aliased frames on ``keys``."""
+def key_columns_match(keys: Sequence[str], prefix: str):
+    """NULL-safe equality of each key with its ``prefix``-named copy."""
     cond = None
     for k in keys:
-        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+        c = F.col(k).eqNullSafe(F.col(f"{prefix}{k}"))
         cond = c if cond is None else cond & c
     return cond

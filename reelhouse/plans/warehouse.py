@@ -80,7 +80,8 @@ class Warehouse:
         self.store.write(name, df.observe(observation, F.count(F.lit(1)).alias("rows")))
         return int(observation.get["rows"])
 
-    def _write_keyed(self, target: KeyedTarget, changes: DataFrame) -> int:
+    def upsert_table(self, target: KeyedTarget, changes: DataFrame) -> int:
+        """Fold ``changes`` into ``target``'s latest version and write the result as the next one."""
         result: UpsertResult = upsert(target, self.state(target.name), changes)
         try:
             return self._write(target.name, result.table)
@@ -98,25 +99,25 @@ class Warehouse:
 
     def load_dimensions(self, load_dt: dt.datetime) -> dict[str, int]:
         return _run_all({
-            "dim_region": lambda: self._write_keyed(
+            "dim_region": lambda: self.upsert_table(
                 gold.DIM_REGION, gold.region_staging(self.table("silver_country_codes"), load_dt)),
-            "dim_language": lambda: self._write_keyed(
+            "dim_language": lambda: self.upsert_table(
                 gold.DIM_LANGUAGE, gold.language_staging(self.table("silver_language_codes"), load_dt)),
-            "dim_person": lambda: self._write_keyed(
+            "dim_person": lambda: self.upsert_table(
                 gold.DIM_PERSON, gold.person_staging(self.table("silver_names"), load_dt)),
-            "dim_title": lambda: self._write_keyed(
+            "dim_title": lambda: self.upsert_table(
                 gold.DIM_TITLE, gold.title_staging(self.table("silver_titles_ratings"))),
         })
 
     def load_facts(self) -> dict[str, int]:
         dim_title = self.table("dim_title")
         return _run_all({
-            "fact_genre": lambda: self._write_keyed(
+            "fact_genre": lambda: self.upsert_table(
                 gold.FACT_GENRE, gold.genre_staging(self.table("silver_titles_ratings"), dim_title)),
-            "fact_regional_release": lambda: self._write_keyed(
+            "fact_regional_release": lambda: self.upsert_table(
                 gold.FACT_REGIONAL_RELEASE,
                 gold.regional_release_staging(self.table("silver_regional_release"), dim_title)),
-            "fact_work": lambda: self._write_keyed(
+            "fact_work": lambda: self.upsert_table(
                 gold.FACT_WORK,
                 gold.work_staging(self.table("silver_principals"), dim_title, self.table("dim_person"))),
         })
@@ -143,34 +144,43 @@ class Warehouse:
         return dropped
 
 
-# One built warehouse per (session, input folder, input files) within a process,
-# so several reports over the same inputs share one refresh.
-_BUILT: dict[tuple, str] = {}
-_BUILD_LOCK = threading.Lock()
+# Warehouses built within this process, by (session, purpose, input folder and
+# its files, load time), so several reports over the same inputs share one build.
+_BUILT: dict[tuple, object] = {}
+_BUILD_LOCK = threading.RLock()
 
 
 def _fingerprint(spark: SparkSession, folder: str) -> tuple:
     return tuple((e.name, e.size, e.modification_time_ms) for e in fs.list_dir(spark, folder))
 
 
+def built_once(spark: SparkSession, purpose: str, folder: str, build: Callable[[], object],
+               valid: Callable[[object], bool] = lambda _: True):
+    """Return the result of ``build()`` for these inputs, building it at most once per process."""
+    key = (spark.sparkContext.applicationId, purpose,
+           os.path.abspath(folder) if "://" not in folder else folder, _fingerprint(spark, folder))
+    with _BUILD_LOCK:
+        value = _BUILT.get(key)
+        if value is not None and valid(value):
+            return value
+        value = build()
+        _BUILT[key] = value
+        return value
+
+
 def warehouse_for(spark: SparkSession, folder: str, load_dt: dt.datetime = DEFAULT_FIRST_LOAD) -> Warehouse:
     """A warehouse after one first load of the inputs in ``folder``, built once per process.
 
     The tables are written under the session's checkpoint folder.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder) if "://" not in folder else folder,
-           _fingerprint(spark, folder), load_dt)
-    with _BUILD_LOCK:
-        root = _BUILT.get(key)
-        if root is not None:
-            wh = Warehouse(spark, root)
-            if all(wh.exists(t) for t in GOLD):
-                return wh
+    def build() -> Warehouse:
         wh = Warehouse(spark, scratch_path(spark, "warehouse"))
         wh.refresh(Landing(spark, folder), load_dt)
-        _BUILT[key] = wh.root
         return wh
 
+    return built_once(spark, f"first_load@{load_dt.isoformat()}", folder, build,
+                      lambda wh: all(wh.exists(t) for t in GOLD))
+
 
 def gold_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Gold table ``name`` (declared columns, no audit) after a first load of ``folder``."""
