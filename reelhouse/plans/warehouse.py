@@ -88,6 +88,11 @@ class Warehouse:
         finally:
             result.release()
 
+    def load_bronze_table(self, landing: Landing, name: str, load_dt: dt.datetime) -> DataFrame:
+        """Land one input as ``bronze_<name>`` and return the written table."""
+        self._write(f"bronze_{name}", landing.bronze(name, load_dt))
+        return self.table(f"bronze_{name}")
+
     def load_bronze(self, landing: Landing, load_dt: dt.datetime) -> dict[str, int]:
         return _run_all({f"bronze_{n}": (lambda n=n: self._write(f"bronze_{n}", landing.bronze(n, load_dt)))
                          for n in INPUTS})

@@ -71,6 +71,11 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder this package created itself during the current run."""
+    _fs(spark, path).delete(_jvm_path(spark, path), True)
+
+
 def list_dir(spark: SparkSession, path: str) -> list[FileEntry]:
     """Entries of a folder, sorted by name; hidden (``_``/``.``) entries skipped."""
     fs = _fs(spark, path)

@@ -9,11 +9,13 @@ right after the scan so that later stages run in parallel.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import normalize_columns
+from reelhouse.sources import fs
 
 NULL_TEXT = "\\N"
 AUDIT_COLUMNS = ("load_dt", "source_file_path", "source_file_version")
@@ -145,3 +147,47 @@ def with_line_numbers(df: DataFrame, column: str = "line_no") -> DataFrame:
     return (tagged.join(F.broadcast(offsets), ["_file", "_start"])
             .withColumn(column, F.col("_offset") + F.col("_mid") - F.col("_first"))
             .drop("_file", "_start", "_mid", "_first", "_offset"))
+
+
+def decompress_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Write the plain text of one gzip file to ``dst`` (a single file).
+
+    A gzip stream cannot be split, so one task reads and writes it line by
+    line, keeping line order; different files decompress in parallel tasks.
+    The single part file Spark writes is then renamed to ``dst``.
+    """
+    staging = f"{dst}._writing"
+    spark.read.format("text").load(src).coalesce(1).write.mode("errorifexists").format("text").save(staging)
+    parts = [e for e in fs.list_dir(spark, staging) if e.name.startswith("part-")]
+    if len(parts) != 1:
+        raise OSError(f"expected one part file in {staging}, found {len(parts)}")
+    fs.rename(spark, parts[0].path, dst)
+    fs.delete(spark, staging)
+
+
+def decompress_folder(spark: SparkSession, src_folder: str, dst_folder: str) -> list[str]:
+    """Decompress every ``*.gz`` file of ``src_folder`` into ``dst_folder`` (name without ``.gz``).
+
+    Files are decompressed concurrently, one Spark job each. Returns the
+    paths written.
+    """
+    fs.mkdirs(spark, dst_folder)
+    jobs = [(e.path, f"{dst_folder.rstrip('/')}/{e.name[:-3]}")
+            for e in fs.list_dir(spark, src_folder) if not e.is_dir and e.name.endswith(".gz")]
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        for future in [pool.submit(decompress_file, spark, s, d) for s, d in jobs]:
+            future.result()
+    return [d for _, d in jobs]
+
+
+def data_row_counts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(file_name, rows): data rows (after the header) of each delimited file, one unioned plan."""
+    out = None
+    for path in paths:
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        part = read_tsv(spark, path).groupBy().count().select(
+            F.lit(name).alias("file_name"), F.col("count").cast("bigint").alias("rows"))
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return spark.createDataFrame([], "file_name string, rows bigint")
+    return out
