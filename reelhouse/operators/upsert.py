@@ -205,6 +205,10 @@ def upsert(target: KeyedTarget, state: DataFrame | None, changes: DataFrame) ->
     """
     touched, untouched = fold_parts(target, state, changes)
     cached = []
+    if target.id_col and state is None:
+        # A first load: every key is new, so number them all directly.
+        numbered = assign_ids(touched.drop(target.id_col), target.keys, target.id_col)
+        return UpsertResult(numbered.select(*touched.columns), cached)
     if target.id_col:
         idc = target.id_col
         top = state_max_id(target, state)

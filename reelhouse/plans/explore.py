@@ -80,3 +80,34 @@ def genre_combinations(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct sorted genre arrays of cleaned titles; a NULL array is one row."""
     return silver_table(spark, folder, "silver_titles_ratings").select("genres").distinct()
 
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the reports above.
+
+EPISODE_TITLE_TYPES_SQL = """
+SELECT b.titleType AS title_type, count(*) AS cnt
+FROM title_episode e LEFT JOIN title_basics b ON e.tconst = b.tconst
+GROUP BY b.titleType
+"""
+
+TITLE_TYPES_SQL = "SELECT DISTINCT titleType AS title_type FROM title_basics"
+
+ENDED_BY_TYPE_SQL = """
+SELECT titleType AS title_type, count(*) AS cnt FROM title_basics
+WHERE endYear IS NOT NULL GROUP BY titleType
+"""
+
+ENDED_EPISODES_SQL = "SELECT * FROM title_basics WHERE titleType = 'tvEpisode' AND endYear IS NOT NULL"
+
+CATEGORY_COUNTS_SQL = "SELECT category, count(*) AS cnt FROM title_principals GROUP BY category"
+
+JOB_COUNTS_SQL = "SELECT job, count(*) AS cnt FROM title_principals GROUP BY job ORDER BY cnt DESC"
+
+AKA_TYPE_COUNTS_SQL = "SELECT types, count(*) AS cnt FROM title_akas GROUP BY types ORDER BY cnt DESC"
+
+AKA_ATTRIBUTE_COUNTS_SQL = "SELECT attributes, count(*) AS cnt FROM title_akas GROUP BY attributes ORDER BY cnt DESC"
+
+NAME_TOKEN_COUNTS_SQL = """
+SELECT primaryName AS primaryname, CAST(len(string_split(primaryName, ' ')) AS INTEGER) AS split_len
+FROM name_basics ORDER BY split_len DESC NULLS LAST
+"""

@@ -146,3 +146,134 @@ def work_staging(silver_credits: DataFrame, dim_title: DataFrame, dim_person: Da
             .join(p, F.col("nconst") == F.col("p_nconst"))
             .select("title_id", "tconst", "person_id", "nconst", "category", "job",
                     F.col("characters").alias("character"), *AUDIT_COLUMNS))
+
+
+# Reference SQL (DuckDB dialect): the cleaned tables and the star schema of a
+# first load, as common table expressions over the stored input tables. A
+# report's reference query is this prefix followed by its SELECT.
+STAR_SCHEMA_SQL = """
+WITH
+silver_titles_ratings AS (
+    SELECT b.tconst, b.titleType AS title_type, b.primaryTitle AS primary_title,
+           b.originalTitle AS original_title,
+           CASE WHEN regexp_matches(CAST(b.isAdult AS VARCHAR), '^-?[0-9]+$')
+                THEN TRY_CAST(b.isAdult AS INTEGER) END AS is_adult,
+           b.startYear AS start_year, b.endYear AS end_year,
+           CASE WHEN regexp_matches(CAST(b.runtimeMinutes AS VARCHAR), '^-?[0-9]+$')
+                THEN TRY_CAST(b.runtimeMinutes AS INTEGER) END AS runtime_minutes,
+           e.parentTconst IS NOT NULL AS is_episode, e.parentTconst AS parent_tconst,
+           e.seasonNumber AS season_number, e.episodeNumber AS episode_number,
+           r.averageRating AS rating, r.numVotes AS num_votes,
+           list_sort(string_split(b.genres, ',')) AS genres
+    FROM title_basics b
+    LEFT JOIN title_ratings r ON r.tconst = b.tconst
+    LEFT JOIN title_episode e ON e.tconst = b.tconst
+    WHERE b.tconst IS NOT NULL
+      AND (CASE WHEN regexp_matches(CAST(b.isAdult AS VARCHAR), '^-?[0-9]+$')
+                THEN TRY_CAST(b.isAdult AS INTEGER) END) IN (0, 1)
+),
+principal_characters AS (
+    SELECT tconst, nconst, category, job,
+           CASE WHEN json_valid(characters) AND json_type(characters) = 'ARRAY'
+                THEN from_json(characters, '["VARCHAR"]') END AS chars
+    FROM title_principals
+),
+silver_principals AS (
+    SELECT tconst, nconst, category, job,
+           unnest(CASE WHEN len(chars) > 0 THEN chars ELSE [NULL::VARCHAR] END) AS characters
+    FROM principal_characters
+    WHERE tconst IS NOT NULL AND nconst IS NOT NULL
+    UNION ALL
+    SELECT * FROM (
+        SELECT tconst, unnest(string_split(directors, ',')) AS nconst, 'director' AS category,
+               NULL::VARCHAR AS job, NULL::VARCHAR AS characters
+        FROM title_crew WHERE directors IS NOT NULL
+        UNION ALL
+        SELECT tconst, unnest(string_split(writers, ',')) AS nconst, 'writer' AS category,
+               NULL::VARCHAR AS job, NULL::VARCHAR AS characters
+        FROM title_crew WHERE writers IS NOT NULL
+    ) WHERE tconst IS NOT NULL AND nconst IS NOT NULL
+),
+silver_regional_release AS (
+    SELECT title, titleId AS tconst, lower(region) AS region_code, lower(language) AS language_code
+    FROM title_akas
+    WHERE titleId IS NOT NULL AND (region IS NOT NULL OR language IS NOT NULL)
+),
+silver_names AS (
+    SELECT nconst, primaryName AS primaryname,
+           CASE WHEN regexp_matches(birthYear, '^-?[0-9]+$') THEN TRY_CAST(birthYear AS INTEGER) END AS birthyear,
+           CASE WHEN regexp_matches(deathYear, '^-?[0-9]+$') THEN TRY_CAST(deathYear AS INTEGER) END AS deathyear
+    FROM name_basics WHERE nconst IS NOT NULL
+),
+silver_country_codes AS (
+    SELECT coalesce(country, 'Unknown') AS country, lower(code) AS region_code
+    FROM country_codes WHERE code IS NOT NULL
+),
+silver_language_codes AS (
+    SELECT lower(set_1) AS language_code, iso_language_names, endonyms, scope, type
+    FROM language_codes WHERE set_1 IS NOT NULL
+),
+dim_region AS (
+    SELECT region_code, max(country) AS country FROM (
+        SELECT region_code, country FROM silver_country_codes
+        UNION ALL SELECT 'unk', 'N/A'
+    ) GROUP BY region_code
+),
+dim_language AS (
+    SELECT language_code, max(iso_language_names) AS iso_language_names, max(endonyms) AS endonyms,
+           max(scope) AS scope, max(type) AS type
+    FROM (
+        SELECT * FROM silver_language_codes
+        UNION ALL SELECT 'unk', 'N/A', 'N/A', 'N/A', 'N/A'
+    ) GROUP BY language_code
+),
+dim_person AS (
+    SELECT row_number() OVER (ORDER BY nconst NULLS FIRST) AS person_id, *
+    FROM (
+        SELECT nconst, max(primaryname) AS primaryname, CAST(max(birthyear) AS BIGINT) AS birthyear,
+               CAST(max(deathyear) AS BIGINT) AS deathyear
+        FROM (SELECT * FROM silver_names UNION ALL SELECT 'N/A', 'N/A', 0, 0) GROUP BY nconst
+    )
+),
+dim_title AS (
+    SELECT row_number() OVER (ORDER BY tconst NULLS FIRST) AS title_id, *
+    FROM (
+        SELECT tconst, max(title_type) AS title_type, max(primary_title) AS primary_title,
+               max(original_title) AS original_title, bool_or(is_adult = 1) AS is_adult,
+               max(start_year) AS start_year, max(end_year) AS end_year,
+               max(runtime_minutes) AS runtime_minutes, bool_or(is_episode) AS is_episode,
+               max(parent_tconst) AS parent_tconst, max(season_number) AS season_number,
+               max(episode_number) AS episode_number, max(rating) AS rating, max(num_votes) AS num_votes
+        FROM silver_titles_ratings GROUP BY tconst
+    )
+),
+fact_genre AS (
+    SELECT row_number() OVER (ORDER BY g.tconst NULLS FIRST, g.genre NULLS FIRST) AS genre_surr_key,
+           t.title_id, g.tconst, g.genre
+    FROM (SELECT DISTINCT tconst, genre FROM (
+              SELECT tconst, unnest(genres) AS genre FROM silver_titles_ratings WHERE genres IS NOT NULL)) g
+    JOIN dim_title t ON t.tconst = g.tconst
+),
+fact_regional_release AS (
+    SELECT row_number() OVER (ORDER BY tconst NULLS FIRST, region_id NULLS FIRST, language_id NULLS FIRST)
+               AS regional_release_surr_key, *
+    FROM (
+        SELECT max(t.title_id) AS title_id, r.tconst, coalesce(r.region_code, 'unk') AS region_id,
+               coalesce(r.language_code, 'unk') AS language_id, max(r.title) AS title
+        FROM silver_regional_release r JOIN dim_title t ON t.tconst = r.tconst
+        GROUP BY r.tconst, coalesce(r.region_code, 'unk'), coalesce(r.language_code, 'unk')
+    )
+),
+fact_work AS (
+    SELECT row_number() OVER (ORDER BY tconst NULLS FIRST, nconst NULLS FIRST, category NULLS FIRST,
+                                       job NULLS FIRST, "character" NULLS FIRST) AS work_surr_key, *
+    FROM (
+        SELECT max(t.title_id) AS title_id, w.tconst, max(p.person_id) AS person_id, w.nconst, w.category,
+               w.job, w.characters AS "character"
+        FROM silver_principals w
+        JOIN dim_title t ON t.tconst = w.tconst
+        JOIN dim_person p ON p.nconst = w.nconst
+        GROUP BY w.tconst, w.nconst, w.category, w.job, w.characters
+    )
+)
+"""

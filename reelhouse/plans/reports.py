@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelhouse.plans.gold import STAR_SCHEMA_SQL
 from reelhouse.plans.warehouse import warehouse_for
 from reelhouse.sources.landing import read_table
 
@@ -351,3 +352,146 @@ def frequent_collaborators_of(fact_work: DataFrame, k: int = 100) -> DataFrame:
 
 def frequent_collaborators(spark: SparkSession, folder: str) -> DataFrame:
     return frequent_collaborators_of(warehouse_for(spark, folder).table("fact_work"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the reports above.
+
+SERIES_EPISODE_COUNTS_SQL = """
+SELECT e.parentTconst AS parent_tconst, b.primaryTitle AS series_title, count(*) AS episodes,
+       count(DISTINCT e.seasonNumber) AS seasons, max(e.episodeNumber) AS max_episode,
+       count(r.tconst) AS rated_episodes, avg(r.averageRating) AS mean_episode_rating
+FROM title_episode e
+LEFT JOIN title_ratings r ON r.tconst = e.tconst
+LEFT JOIN title_basics b ON b.tconst = e.parentTconst
+GROUP BY e.parentTconst, b.primaryTitle
+"""
+
+CREW_PRINCIPAL_OVERLAP_SQL = """
+WITH crew_pairs AS (
+    SELECT DISTINCT 'director' AS category, tconst, unnest(string_split(directors, ',')) AS nconst
+    FROM title_crew WHERE tconst IS NOT NULL AND directors IS NOT NULL
+    UNION
+    SELECT DISTINCT 'writer' AS category, tconst, unnest(string_split(writers, ',')) AS nconst
+    FROM title_crew WHERE tconst IS NOT NULL AND writers IS NOT NULL
+), principal_pairs AS (
+    SELECT DISTINCT category, tconst, nconst FROM title_principals
+    WHERE category IN ('director', 'writer') AND tconst IS NOT NULL AND nconst IS NOT NULL
+), matched AS (
+    SELECT coalesce(c.category, p.category) AS category,
+           c.nconst IS NOT NULL AS in_crew, p.nconst IS NOT NULL AS in_principals
+    FROM crew_pairs c FULL OUTER JOIN principal_pairs p
+      ON c.category = p.category AND c.tconst = p.tconst AND c.nconst = p.nconst
+)
+SELECT k.category,
+       count(*) FILTER (WHERE in_crew AND in_principals) AS "both",
+       count(*) FILTER (WHERE in_crew AND NOT in_principals) AS crew_only,
+       count(*) FILTER (WHERE in_principals AND NOT in_crew) AS principals_only
+FROM (VALUES ('director'), ('writer')) k(category) LEFT JOIN matched m ON m.category = k.category
+GROUP BY k.category
+"""
+
+GENRE_TITLE_STATS_SQL = STAR_SCHEMA_SQL + """
+SELECT g.genre, count(*) AS titles, count(t.rating) AS rated_titles, avg(t.rating) AS mean_rating
+FROM fact_genre g JOIN dim_title t ON t.title_id = g.title_id
+GROUP BY g.genre
+"""
+
+GENRE_PAIRS_SQL = STAR_SCHEMA_SQL + """
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(DISTINCT a.tconst) AS titles
+FROM fact_genre a JOIN fact_genre b ON a.tconst = b.tconst AND a.genre < b.genre
+GROUP BY a.genre, b.genre
+"""
+
+CREDITS_PER_PERSON_SQL = STAR_SCHEMA_SQL + """
+SELECT p.nconst, p.primaryname, count(*) AS credits, count(DISTINCT w.title_id) AS titles,
+       count(DISTINCT w.category) AS categories
+FROM fact_work w JOIN dim_person p ON p.person_id = w.person_id
+GROUP BY p.person_id, p.nconst, p.primaryname
+"""
+
+TOP_PEOPLE_BY_TITLES_SQL = STAR_SCHEMA_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY titles DESC, nconst) AS INTEGER) AS rank, nconst, primaryname, titles
+FROM (SELECT p.nconst, p.primaryname, count(DISTINCT w.title_id) AS titles
+      FROM fact_work w JOIN dim_person p ON p.person_id = w.person_id
+      GROUP BY p.nconst, p.primaryname)
+ORDER BY titles DESC, nconst
+LIMIT 100
+"""
+
+PERSON_CAREER_SPAN_SQL = STAR_SCHEMA_SQL + """
+SELECT w.nconst, count(DISTINCT w.title_id) AS titles, CAST(min(t.start_year) AS INTEGER) AS first_year,
+       CAST(max(coalesce(t.end_year, t.start_year)) AS INTEGER) AS last_year
+FROM fact_work w JOIN dim_title t ON t.title_id = w.title_id
+GROUP BY w.person_id, w.nconst
+"""
+
+CREDIT_ORPHANS_SQL = STAR_SCHEMA_SQL + """
+SELECT CASE WHEN t.tconst IS NOT NULL AND p.nconst IS NOT NULL THEN 'kept'
+            WHEN p.nconst IS NOT NULL THEN 'missing_title'
+            WHEN t.tconst IS NOT NULL THEN 'missing_person'
+            ELSE 'missing_both' END AS status,
+       s.category, count(*) AS rows
+FROM silver_principals s
+LEFT JOIN dim_title t ON t.tconst = s.tconst
+LEFT JOIN dim_person p ON p.nconst = s.nconst
+GROUP BY 1, 2
+"""
+
+RATING_BY_START_DECADE_SQL = STAR_SCHEMA_SQL + """
+SELECT CAST(floor(start_year / 10) * 10 AS INTEGER) AS decade, title_type, count(*) AS titles,
+       count(rating) AS rated_titles, avg(rating) AS mean_rating,
+       sum(rating * num_votes) FILTER (WHERE rating IS NOT NULL AND num_votes IS NOT NULL)
+         / sum(num_votes) FILTER (WHERE rating IS NOT NULL AND num_votes IS NOT NULL) AS weighted_rating
+FROM dim_title
+GROUP BY 1, 2
+"""
+
+RUNTIME_QUANTILES_BY_TYPE_SQL = STAR_SCHEMA_SQL + """
+SELECT title_type, count(runtime_minutes) AS n,
+       quantile_cont(runtime_minutes, 0.5) AS median, quantile_cont(runtime_minutes, 0.9) AS p90
+FROM dim_title
+GROUP BY title_type
+"""
+
+RELEASES_PER_COUNTRY_SQL = STAR_SCHEMA_SQL + """
+SELECT f.region_id, d.country, count(*) AS releases, count(DISTINCT f.tconst) AS titles
+FROM fact_regional_release f LEFT JOIN dim_region d ON d.region_code = f.region_id
+GROUP BY f.region_id, d.country
+"""
+
+RELEASES_PER_LANGUAGE_SQL = STAR_SCHEMA_SQL + """
+SELECT f.language_id, d.iso_language_names AS language_name, count(*) AS releases,
+       count(DISTINCT f.tconst) AS titles
+FROM fact_regional_release f LEFT JOIN dim_language d ON d.language_code = f.language_id
+GROUP BY f.language_id, d.iso_language_names
+"""
+
+UNKNOWN_REGION_CODES_SQL = STAR_SCHEMA_SQL + """
+SELECT region_id, count(*) AS releases
+FROM fact_regional_release
+WHERE region_id NOT IN (SELECT region_code FROM dim_region)
+GROUP BY region_id
+"""
+
+MOST_LOCALISED_TITLES_SQL = STAR_SCHEMA_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY releases DESC, tconst) AS INTEGER) AS rank,
+       tconst, primary_title, releases, regions
+FROM (SELECT f.tconst, max(t.primary_title) AS primary_title, count(*) AS releases,
+             count(DISTINCT f.region_id) FILTER (WHERE f.region_id <> 'unk') AS regions
+      FROM fact_regional_release f JOIN dim_title t ON t.tconst = f.tconst
+      GROUP BY f.tconst)
+ORDER BY releases DESC, tconst
+LIMIT 50
+"""
+
+FREQUENT_COLLABORATORS_SQL = STAR_SCHEMA_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY shared_titles DESC, nconst_a, nconst_b) AS INTEGER) AS rank,
+       nconst_a, nconst_b, shared_titles
+FROM (SELECT a.nconst AS nconst_a, b.nconst AS nconst_b, count(*) AS shared_titles
+      FROM (SELECT DISTINCT nconst, title_id FROM fact_work) a
+      JOIN (SELECT DISTINCT nconst, title_id FROM fact_work) b
+        ON a.title_id = b.title_id AND a.nconst < b.nconst
+      GROUP BY a.nconst, b.nconst)
+ORDER BY shared_titles DESC, nconst_a, nconst_b
+LIMIT 100
+"""
