@@ -89,6 +89,20 @@ class _FirstTableParser(HTMLParser):
             self.cell["text"] += data
 
 
+def flatten_header(levels: list[str | None]) -> str:
+    """One column name from its header texts, top to bottom: distinct texts in first-seen order.
+
+    Texts are stripped, empty ones skipped, the rest joined with ``_``:
+    ``["Set 2", "T"]`` gives ``Set 2_T`` and ``["Scope", "Scope"]`` gives ``Scope``.
+    """
+    seen: list[str] = []
+    for text in levels:
+        text = (text or "").strip()
+        if text and text not in seen:
+            seen.append(text)
+    return "_".join(seen).strip()
+
+
 def _span(value) -> int:
     try:
         return max(1, int(value))
@@ -151,14 +165,8 @@ def first_table_cells(html: str | None) -> list[tuple[int, str, str | None]]:
     while n_header < len(kinds) and kinds[n_header]:
         n_header += 1
     width = max((len(g) for g in grid), default=0)
-    names = []
-    for c in range(width):
-        seen: list[str] = []
-        for h in range(n_header):
-            text = grid[h][c].strip() if c < len(grid[h]) and grid[h][c] is not None else ""
-            if text and text not in seen:
-                seen.append(text)
-        names.append("_".join(seen).strip())
+    names = [flatten_header([grid[h][c] if c < len(grid[h]) else None for h in range(n_header)])
+             for c in range(width)]
     out_cells = []
     for b, values in enumerate(grid[n_header:], start=1):
         for c, value in enumerate(values):

@@ -125,3 +125,78 @@ def profile_files(spark: SparkSession, folder: str, max_rows: int | None = None)
         return spark.createDataFrame([], "file_name string, column_name string, rows bigint, nulls bigint, "
                                          "distinct_values bigint, min_length int, max_length int")
     return out
+
+
+# Reference SQL (DuckDB dialect) for the table profiles, generated from the
+# stored layout of the nine inputs: table -> (column, type) in table order.
+INPUT_LAYOUT = {
+    "title_basics": [("tconst", "string"), ("titleType", "string"), ("primaryTitle", "string"),
+                     ("originalTitle", "string"), ("isAdult", "string"), ("startYear", "int"),
+                     ("endYear", "int"), ("runtimeMinutes", "string"), ("genres", "string")],
+    "title_ratings": [("tconst", "string"), ("averageRating", "double"), ("numVotes", "int")],
+    "title_episode": [("tconst", "string"), ("parentTconst", "string"), ("seasonNumber", "int"),
+                      ("episodeNumber", "int")],
+    "title_principals": [("tconst", "string"), ("ordering", "int"), ("nconst", "string"), ("category", "string"),
+                         ("job", "string"), ("characters", "string")],
+    "title_crew": [("tconst", "string"), ("directors", "string"), ("writers", "string")],
+    "title_akas": [("titleId", "string"), ("ordering", "int"), ("title", "string"), ("region", "string"),
+                   ("language", "string"), ("types", "string"), ("attributes", "string"),
+                   ("isOriginalTitle", "int")],
+    "name_basics": [("nconst", "string"), ("primaryName", "string"), ("birthYear", "string"),
+                    ("deathYear", "string"), ("primaryProfession", "string"), ("knownForTitles", "string")],
+    "country_codes": [("code", "string"), ("country", "string")],
+    "language_codes": [("iso_language_names", "string"), ("set_1", "string"), ("set_2_t", "string"),
+                       ("set_2_b", "string"), ("set_3", "string"), ("scope", "string"), ("type", "string"),
+                       ("endonyms", "string"), ("other_names", "string"), ("notes", "string")],
+}
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_SUMMARY_SQL = _union([
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{k}' AS data_type, count(*) AS rows, "
+    f"count(*) - count(\"{c}\") AS nulls, count(DISTINCT \"{c}\") AS distinct_values FROM {t}"
+    for t, cols in INPUT_LAYOUT.items() for c, k in cols
+])
+
+DUPLICATE_ROWS_SQL = _union([
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicate_rows"
+    for t in INPUT_LAYOUT
+])
+
+NULL_PATTERNS_SQL = _union([
+    f"SELECT '{t}' AS table_name, concat_ws(',', "
+    + ", ".join(f"CASE WHEN \"{c}\" IS NULL THEN '{c}' END" for c, _ in cols)
+    + f") AS null_columns, count(*) AS cnt FROM {t} GROUP BY 2"
+    for t, cols in INPUT_LAYOUT.items()
+])
+
+TEXT_SUMMARY_SQL = _union([
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(\"{c}\") AS non_null, "
+    f"CAST(min(length(\"{c}\")) AS INTEGER) AS min_length, CAST(max(length(\"{c}\")) AS INTEGER) AS max_length, "
+    f"avg(length(\"{c}\")) AS mean_length, count(*) FILTER (WHERE length(\"{c}\") = 0) AS empty, "
+    f"count(*) FILTER (WHERE length(\"{c}\") > 0 AND regexp_full_match(\"{c}\", '[\\s\\p{{Z}}]+')) AS blank FROM {t}"
+    for t, cols in INPUT_LAYOUT.items() for c, k in cols if k == "string"
+])
+
+FREQUENT_VALUES_SQL = "SELECT table_name, column_name, rank, value, cnt FROM (" + _union([
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"CAST(row_number() OVER (ORDER BY count(*) DESC, \"{c}\") AS INTEGER) AS rank, "
+    f"\"{c}\" AS value, count(*) AS cnt FROM {t} WHERE \"{c}\" IS NOT NULL GROUP BY \"{c}\""
+    for t, cols in INPUT_LAYOUT.items() for c, k in cols if k == "string"
+]) + ") WHERE rank <= 10"
+
+HISTOGRAM_SQL = _union([
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(b.bin AS INTEGER) AS bin, "
+    f"r.lo + (b.bin - 1) * (r.hi - r.lo) / 10 AS lower, r.lo + b.bin * (r.hi - r.lo) / 10 AS upper, "
+    f"(SELECT count(*) FROM {t} x WHERE x.\"{c}\" IS NOT NULL AND "
+    f"(CASE WHEN r.hi = r.lo THEN 1 ELSE least(greatest(CAST(floor((x.\"{c}\" - r.lo) / ((r.hi - r.lo) / 10)) "
+    f"AS INTEGER) + 1, 1), 10) END) = b.bin) AS cnt "
+    f"FROM (SELECT CAST(min(\"{c}\") AS DOUBLE) AS lo, CAST(max(\"{c}\") AS DOUBLE) AS hi FROM {t}) r, "
+    f"range(1, 11) b(bin) WHERE r.lo IS NOT NULL"
+    for t, cols in INPUT_LAYOUT.items() for c, k in cols if k in ("int", "double")
+])

@@ -44,3 +44,11 @@ def test_table_cells_with_two_level_header(spark):
     assert len(cells) == 8
     pages = spark.createDataFrame([(5, LANGUAGE_PAGE), (6, COUNTRY_PAGE)], "page_id long, html string")
     assert html_table_cells(pages).count() == 8
+
+
+def test_flatten_header():
+    from reelhouse.functions.html import flatten_header
+
+    assert flatten_header(["Set 2", "T"]) == "Set 2_T"
+    assert flatten_header(["Scope", "Scope"]) == "Scope"
+    assert flatten_header([" Name ", None, ""]) == "Name"
