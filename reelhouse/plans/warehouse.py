@@ -37,6 +37,27 @@ def _run_all(jobs: dict[str, Callable[[], int]]) -> dict[str, int]:
         return {name: future.result() for name, future in futures.items()}
 
 
+def _run_graph(steps: dict[str, tuple[tuple[str, ...], Callable[[], int]]]) -> dict[str, int]:
+    """Run table writes concurrently, each after the writes it depends on.
+
+    ``steps`` must list every table after the tables it reads. Each job
+    waits for its inputs' futures, then submits its own Spark jobs; a failure
+    propagates to every table that depends on it.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = {}
+        for name, (deps, job) in steps.items():
+            waits = [futures[d] for d in deps]
+
+            def run(job=job, waits=waits) -> int:
+                for w in waits:
+                    w.result()
+                return job()
+
+            futures[name] = pool.submit(run)
+        return {name: future.result() for name, future in futures.items()}
+
+
 BRONZE = tuple(f"bronze_{name}" for name in INPUTS)
 SILVER = tuple(silver.RULES)
 GOLD = tuple(t.name for t in gold.DIMENSIONS + gold.FACTS)
@@ -93,47 +114,60 @@ class Warehouse:
         self._write(f"bronze_{name}", landing.bronze(name, load_dt))
         return self.table(f"bronze_{name}")
 
+    def _steps(self, landing: Landing, load_dt: dt.datetime) -> dict[str, tuple[tuple[str, ...], Callable[[], int]]]:
+        """Every table of a refresh: the tables it reads, and the job that writes it."""
+        steps: dict[str, tuple[tuple[str, ...], Callable[[], int]]] = {}
+        for n in INPUTS:
+            steps[f"bronze_{n}"] = ((), lambda n=n: self._write(f"bronze_{n}", landing.bronze(n, load_dt)))
+        for t in SILVER:
+            inputs = silver.INPUTS_OF[t]
+            steps[t] = (tuple(f"bronze_{n}" for n in inputs),
+                        lambda t=t, inputs=inputs: self._write(
+                            t, silver.clean(t, silver.build(t, {n: self.table(f"bronze_{n}") for n in inputs}))))
+        steps["dim_region"] = (("silver_country_codes",), lambda: self.upsert_table(
+            gold.DIM_REGION, gold.region_staging(self.table("silver_country_codes"), load_dt)))
+        steps["dim_language"] = (("silver_language_codes",), lambda: self.upsert_table(
+            gold.DIM_LANGUAGE, gold.language_staging(self.table("silver_language_codes"), load_dt)))
+        steps["dim_person"] = (("silver_names",), lambda: self.upsert_table(
+            gold.DIM_PERSON, gold.person_staging(self.table("silver_names"), load_dt)))
+        steps["dim_title"] = (("silver_titles_ratings",), lambda: self.upsert_table(
+            gold.DIM_TITLE, gold.title_staging(self.table("silver_titles_ratings"))))
+        steps["fact_genre"] = (("silver_titles_ratings", "dim_title"), lambda: self.upsert_table(
+            gold.FACT_GENRE, gold.genre_staging(self.table("silver_titles_ratings"), self.table("dim_title"))))
+        steps["fact_regional_release"] = (("silver_regional_release", "dim_title"), lambda: self.upsert_table(
+            gold.FACT_REGIONAL_RELEASE,
+            gold.regional_release_staging(self.table("silver_regional_release"), self.table("dim_title"))))
+        steps["fact_work"] = (("silver_principals", "dim_title", "dim_person"), lambda: self.upsert_table(
+            gold.FACT_WORK,
+            gold.work_staging(self.table("silver_principals"), self.table("dim_title"), self.table("dim_person"))))
+        return steps
+
+    def _run_layer(self, landing: Landing | None, load_dt: dt.datetime | None, names: tuple[str, ...]) -> dict[str, int]:
+        steps = self._steps(landing, load_dt)
+        return _run_all({n: steps[n][1] for n in names})
+
     def load_bronze(self, landing: Landing, load_dt: dt.datetime) -> dict[str, int]:
-        return _run_all({f"bronze_{n}": (lambda n=n: self._write(f"bronze_{n}", landing.bronze(n, load_dt)))
-                         for n in INPUTS})
+        return self._run_layer(landing, load_dt, BRONZE)
 
     def load_silver(self) -> dict[str, int]:
-        bronze = self.bronze_frames()
-        return _run_all({t: (lambda t=t: self._write(t, silver.clean(t, silver.build(t, bronze))))
-                         for t in SILVER})
+        return self._run_layer(None, None, SILVER)
 
     def load_dimensions(self, load_dt: dt.datetime) -> dict[str, int]:
-        return _run_all({
-            "dim_region": lambda: self.upsert_table(
-                gold.DIM_REGION, gold.region_staging(self.table("silver_country_codes"), load_dt)),
-            "dim_language": lambda: self.upsert_table(
-                gold.DIM_LANGUAGE, gold.language_staging(self.table("silver_language_codes"), load_dt)),
-            "dim_person": lambda: self.upsert_table(
-                gold.DIM_PERSON, gold.person_staging(self.table("silver_names"), load_dt)),
-            "dim_title": lambda: self.upsert_table(
-                gold.DIM_TITLE, gold.title_staging(self.table("silver_titles_ratings"))),
-        })
+        return self._run_layer(None, load_dt, tuple(t.name for t in gold.DIMENSIONS))
 
     def load_facts(self) -> dict[str, int]:
-        dim_title = self.table("dim_title")
-        return _run_all({
-            "fact_genre": lambda: self.upsert_table(
-                gold.FACT_GENRE, gold.genre_staging(self.table("silver_titles_ratings"), dim_title)),
-            "fact_regional_release": lambda: self.upsert_table(
-                gold.FACT_REGIONAL_RELEASE,
-                gold.regional_release_staging(self.table("silver_regional_release"), dim_title)),
-            "fact_work": lambda: self.upsert_table(
-                gold.FACT_WORK,
-                gold.work_staging(self.table("silver_principals"), dim_title, self.table("dim_person"))),
-        })
+        return self._run_layer(None, None, tuple(t.name for t in gold.FACTS))
 
     def refresh(self, landing: Landing, load_dt: dt.datetime) -> DataFrame:
-        """Run the whole refresh once; returns (layer, table_name, rows) for the 22 tables."""
-        rows = []
-        rows += [("bronze", t, n) for t, n in self.load_bronze(landing, load_dt).items()]
-        rows += [("silver", t, n) for t, n in self.load_silver().items()]
-        rows += [("gold", t, n) for t, n in self.load_dimensions(load_dt).items()]
-        rows += [("gold", t, n) for t, n in self.load_facts().items()]
+        """Run the whole refresh once; returns (layer, table_name, rows) for the 22 tables.
+
+        Each table is written as soon as the tables it reads are written, so
+        independent branches (codes, people, titles, credits) overlap; a fact
+        always waits for the dimensions whose ids it stores.
+        """
+        counts = _run_graph(self._steps(landing, load_dt))
+        layer = {**{t: "bronze" for t in BRONZE}, **{t: "silver" for t in SILVER}, **{t: "gold" for t in GOLD}}
+        rows = [(layer[t], t, counts[t]) for t in BRONZE + SILVER + GOLD]
         return self.spark.createDataFrame(rows, "layer string, table_name string, rows bigint")
 
     def reset(self, dimensions: tuple[str, ...]) -> list[str]:
