@@ -194,7 +194,8 @@ class UpsertResult:
         self.cached = []
 
 
-def upsert(target: KeyedTarget, state: DataFrame | None, changes: DataFrame) -> UpsertResult:
+def upsert(target: KeyedTarget, state: DataFrame | None, changes: DataFrame,
+           max_id: int | None = None) -> UpsertResult:
     """Fold ``changes`` into ``state``; keys without an id get the next ids.
 
     Ids are dense and follow ascending key order within the batch of new
@@ -202,6 +203,8 @@ def upsert(target: KeyedTarget, state: DataFrame | None, changes: DataFrame) ->
     (memory, spilling to disk) because they are read twice: once for rows
     that keep their id and once for new keys. Losing a cached block only
     means recomputing the deterministic fold. Call ``release()`` after writing.
+    ``max_id``, when the caller knows the largest stored id, saves a scan of
+    the id column.
     """
     touched, untouched = fold_parts(target, state, changes)
     cached = []
@@ -211,7 +214,7 @@ def upsert(target: KeyedTarget, state: DataFrame | None, changes: DataFrame) ->
         return UpsertResult(numbered.select(*touched.columns), cached)
     if target.id_col:
         idc = target.id_col
-        top = state_max_id(target, state)
+        top = max_id if max_id is not None else state_max_id(target, state)
         touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(touched)
         known = touched.filter(F.col(idc).isNotNull())

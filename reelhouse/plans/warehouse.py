@@ -102,10 +102,25 @@ class Warehouse:
         return int(observation.get["rows"])
 
     def upsert_table(self, target: KeyedTarget, changes: DataFrame) -> int:
-        """Fold ``changes`` into ``target``'s latest version and write the result as the next one."""
-        result: UpsertResult = upsert(target, self.state(target.name), changes)
+        """Fold ``changes`` into ``target``'s latest version and write the result as the next one.
+
+        The row count and largest id are observed while writing and kept
+        with the version, so the next load need not scan the id column.
+        """
+        known_max = self.store.meta(target.name).get("max_id") if self.exists(target.name) else None
+        result: UpsertResult = upsert(target, self.state(target.name), changes, max_id=known_max)
         try:
-            return self._write(target.name, result.table)
+            metrics = [F.count(F.lit(1)).alias("rows")]
+            if target.id_col:
+                metrics.append(F.max(target.id_col).alias("max_id"))
+            observation = Observation(f"rows_{target.name}")
+            path = self.store.write(target.name, result.table.observe(observation, *metrics))
+            seen = observation.get
+            meta = {"rows": int(seen["rows"])}
+            if target.id_col:
+                meta["max_id"] = int(seen["max_id"] or 0)
+            self.store.put_meta(path, meta)
+            return meta["rows"]
         finally:
             result.release()
 

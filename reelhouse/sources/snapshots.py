@@ -11,6 +11,8 @@ the next write simply starts again from an empty table.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.sources import fs
@@ -18,6 +20,7 @@ from reelhouse.sources import fs
 _VERSION_PREFIX = "v="
 _DROPPED = "_DROPPED"
 _COMMITTED = "_SUCCESS"
+_META = "_reelhouse_meta.json"
 
 
 class SnapshotStore:
@@ -82,6 +85,17 @@ class SnapshotStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def put_meta(self, path: str, meta: dict) -> None:
+        """Attach small facts about a written version (row count, largest id) to its folder."""
+        fs.touch(self.spark, f"{path}/{_META}", json.dumps(meta, sort_keys=True))
+
+    def meta(self, name: str) -> dict:
+        """Facts attached to the newest committed version of ``name`` ({} if none)."""
+        path = self.latest_path(name)
+        if path is None or not fs.exists(self.spark, f"{path}/{_META}"):
+            return {}
+        return json.loads(fs.read_text(self.spark, f"{path}/{_META}"))
+
     def drop(self, name: str) -> bool:
         """Drop ``name`` if it exists; True when something was dropped."""
         if not self.exists(name):
