@@ -36,6 +36,9 @@ def build_session(master: str | None = None, app_name: str = "reelhouse",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Table writes of one refresh run as concurrent jobs; fair sharing
+        # lets small tables finish while large ones are still running.
+        "spark.scheduler.mode": "FAIR",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
