@@ -76,6 +76,34 @@ def name_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return name_token_counts_of(read_table(spark, folder, "name_basics"))
 
 
+def profession_counts_of(people: DataFrame) -> DataFrame:
+    """People per listed profession (the comma list silver drops), counted once per person."""
+    items = people.select("nconst", F.explode(F.split(F.col("primaryprofession"), ",", -1)).alias("profession"))
+    return items.groupBy("profession").agg(F.count_distinct("nconst").alias("people"))
+
+
+def profession_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profession_counts_of(read_table(spark, folder, "name_basics"))
+
+
+def known_for_coverage_of(people: DataFrame, titles: DataFrame) -> DataFrame:
+    """Known-for links of people, by whether the linked title is in the titles dump.
+
+    Links are the items of each person's known-for list; one left join
+    against the distinct title keys classifies them.
+    """
+    links = people.select("nconst", F.explode(F.split(F.col("knownfortitles"), ",", -1)).alias("link"))
+    keys = titles.select(F.col("tconst").alias("link")).filter(F.col("link").isNotNull()).distinct() \
+        .withColumn("found", F.lit(True))
+    status = F.when(F.col("found").isNotNull(), "in_titles").otherwise("missing").alias("status")
+    return (links.join(keys, "link", "left")
+            .groupBy(status).agg(F.count(F.lit(1)).alias("links"), F.count_distinct("nconst").alias("people")))
+
+
+def known_for_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return known_for_coverage_of(read_table(spark, folder, "name_basics"), read_table(spark, folder, "title_basics"))
+
+
 def genre_combinations(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct sorted genre arrays of cleaned titles; a NULL array is one row."""
     return silver_table(spark, folder, "silver_titles_ratings").select("genres").distinct()
@@ -111,3 +139,23 @@ NAME_TOKEN_COUNTS_SQL = """
 SELECT primaryName AS primaryname, CAST(len(string_split(primaryName, ' ')) AS INTEGER) AS split_len
 FROM name_basics ORDER BY split_len DESC NULLS LAST
 """
+
+PROFESSION_COUNTS_SQL = """
+SELECT profession, count(DISTINCT nconst) AS people
+FROM (SELECT nconst, unnest(string_split(primaryProfession, ',')) AS profession
+      FROM name_basics WHERE primaryProfession IS NOT NULL)
+GROUP BY profession
+"""
+
+KNOWN_FOR_COVERAGE_SQL = """
+WITH links AS (
+    SELECT nconst, unnest(string_split(knownForTitles, ',')) AS link
+    FROM name_basics WHERE knownForTitles IS NOT NULL
+), titles AS (
+    SELECT DISTINCT tconst FROM title_basics WHERE tconst IS NOT NULL
+)
+SELECT CASE WHEN t.tconst IS NOT NULL THEN 'in_titles' ELSE 'missing' END AS status,
+       count(*) AS links, count(DISTINCT l.nconst) AS people
+FROM links l LEFT JOIN titles t ON t.tconst = l.link
+GROUP BY 1
+"""

@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.changes import change_feed
 from reelhouse.operators.upsert import KeyedTarget, UpsertResult, public_view, upsert
 from reelhouse.plans import gold, silver
 from reelhouse.session import scratch_path
@@ -185,6 +186,23 @@ class Warehouse:
         rows = [(layer[t], t, counts[t]) for t in BRONZE + SILVER + GOLD]
         return self.spark.createDataFrame(rows, "layer string, table_name string, rows bigint")
 
+    def change_feed(self, name: str) -> DataFrame:
+        """Inserted rows and before/after images of updated rows between the two newest versions.
+
+        Compares the id and declared columns of a keyed table by key (NULL
+        equals NULL); audit columns are left out because every reload moves
+        them. With a single version, every row is an insert.
+        """
+        target = gold.TARGETS[name]
+        cols = ([target.id_col] if target.id_col else []) + target.columns
+        versions = self.store.versions(name)
+        if not versions:
+            raise LookupError(f"table {name} does not exist in {self.root}")
+        after = self.spark.read.parquet(versions[-1]).select(*cols)
+        before = (self.spark.read.parquet(versions[-2]).select(*cols) if len(versions) > 1
+                  else after.limit(0))
+        return change_feed(before, after, list(target.keys), cols)
+
     def reset(self, dimensions: tuple[str, ...]) -> list[str]:
         """Drop dimensions, and the facts that store their ids; returns what was dropped."""
         names = []
