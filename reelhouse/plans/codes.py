@@ -45,7 +45,8 @@ def land_language_codes(cells: DataFrame, path: str) -> None:
     wide = cells_to_rows(cells, names).orderBy("page_id", "row").drop("row")
     (wide.write.mode("overwrite").partitionBy("page_id").format("csv")
      .option("header", "true").option("sep", "\t").option("nullValue", "\\N")
-     .option("quote", "").option("escape", "").option("emptyValue", "").save(path))
+     .option("quote", "").option("escape", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").save(path))
 
 
 def country_codes_from_pages(spark: SparkSession, folder: str) -> DataFrame:

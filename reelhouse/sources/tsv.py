@@ -89,6 +89,8 @@ def write_tsv(df: DataFrame, path: str, compression: str | None = None, mode: st
        .option("quote", "")
        .option("escape", "")
        .option("emptyValue", "")
+       .option("ignoreLeadingWhiteSpace", "false")
+       .option("ignoreTrailingWhiteSpace", "false")
        .option("compression", compression or "none")
        .save(path))
 

@@ -71,11 +71,11 @@ def test_decompress_round_trip(spark, scratch):
 
 
 def test_write_tsv_round_trip(spark, scratch):
-    df = spark.createDataFrame([("gb", "United Kingdom"), ("zz", ""), (None, "x")], "code string, country string")
+    df = spark.createDataFrame([("gb", "United Kingdom"), ("zz", ""), (None, " x ")], "code string, country string")
     path = os.path.join(scratch, "list")
     write_tsv(df.coalesce(1), path)
     back = sorted(read_tsv(spark, path).collect(), key=repr)
-    assert [tuple(r) for r in back] == sorted([("gb", "United Kingdom"), ("zz", None), (None, "x")], key=repr)
+    assert [tuple(r) for r in back] == sorted([("gb", "United Kingdom"), ("zz", None), (None, " x ")], key=repr)
 
 
 def test_line_numbers_follow_file_order(spark, scratch):
