@@ -200,3 +200,23 @@ HISTOGRAM_SQL = _union([
     f"range(1, 11) b(bin) WHERE r.lo IS NOT NULL"
     for t, cols in INPUT_LAYOUT.items() for c, k in cols if k in ("int", "double")
 ])
+
+RATING_VOTES_HEATMAP_SQL = """
+WITH r AS (
+    SELECT CAST(averageRating AS DOUBLE) AS x, CAST(numVotes AS DOUBLE) AS y FROM title_ratings
+    WHERE averageRating IS NOT NULL AND numVotes IS NOT NULL
+), edges AS (
+    SELECT min(x) AS xlo, max(x) AS xhi, min(y) AS ylo, max(y) AS yhi FROM r
+), cells AS (
+    SELECT CASE WHEN xhi = xlo THEN 1
+                ELSE least(greatest(CAST(floor((x - xlo) / ((xhi - xlo) / 10)) AS INTEGER) + 1, 1), 10) END AS rb,
+           CASE WHEN yhi = ylo THEN 1
+                ELSE least(greatest(CAST(floor((y - ylo) / ((yhi - ylo) / 10)) AS INTEGER) + 1, 1), 10) END AS vb
+    FROM r, edges
+), grid AS (
+    SELECT CAST(i AS INTEGER) AS rating_bin, CAST(unnest(range(1, 11)) AS INTEGER) AS votes_bin FROM range(1, 11) t(i)
+)
+SELECT g.rating_bin, g.votes_bin, count(c.rb) AS cnt
+FROM grid g LEFT JOIN cells c ON c.rb = g.rating_bin AND c.vb = g.votes_bin
+GROUP BY g.rating_bin, g.votes_bin
+"""
