@@ -32,6 +32,22 @@ SEQ_PREFIX = "_seq__"
 TIE_PREFIX = "_tie__"
 
 
+def ddl_names(ddl: str) -> list[str]:
+    """Field names of a ``name type, ...`` DDL string, splitting only at top-level commas."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            field = ddl[start:i].strip()
+            if field:
+                names.append(field.split()[0].strip("`"))
+            start = i + 1
+    return names
+
+
 @dataclass(frozen=True)
 class KeyedTarget:
     """Declared shape of a keyed table.
@@ -56,7 +72,8 @@ class KeyedTarget:
 
     @property
     def columns(self) -> list[str]:
-        return [f.name for f in self.struct.fields]
+        """Declared column names, read from the DDL text (no session needed)."""
+        return ddl_names(self.schema)
 
     @property
     def value_columns(self) -> list[str]:
