@@ -119,20 +119,6 @@ def changes_as_state(target: KeyedTarget, changes: DataFrame) -> DataFrame:
     return typed.withColumns(cols).select(*target.state_columns())
 
 
-def empty_state(target: KeyedTarget, spark) -> DataFrame:
-    ddl = []
-    if target.id_col:
-        ddl.append(f"{target.id_col} bigint")
-    ddl.append(target.schema)
-    ddl.append("load_dt timestamp, source_file_path string, source_file_version timestamp")
-    return spark.createDataFrame([], ", ".join(ddl)).select(
-        *target.public_columns,
-        *[F.lit(None).cast("timestamp").alias(SEQ_PREFIX + c) for c in target.value_columns],
-        *([F.lit(None).cast("string").alias(TIE_PREFIX + c) for c in target.value_columns]
-          if target.tie_break else []),
-    ).select(*target.state_columns())
-
-
 def _aggregate(target: KeyedTarget, rows: DataFrame) -> DataFrame:
     """One row per key: per-column greatest (sequence, tie, value), latest audit, kept id."""
     aggs = []
