@@ -220,3 +220,33 @@ SELECT g.rating_bin, g.votes_bin, count(c.rb) AS cnt
 FROM grid g LEFT JOIN cells c ON c.rb = g.rating_bin AND c.vb = g.votes_bin
 GROUP BY g.rating_bin, g.votes_bin
 """
+
+
+def _numeric_summary_sql(table: str, column: str) -> str:
+    v = f"(SELECT CAST(\"{column}\" AS DOUBLE) AS x FROM {table} WHERE \"{column}\" IS NOT NULL)"
+    mean = f"(SELECT avg(x) FROM {v})"
+    m2 = f"(SELECT avg(power(x - {mean}, 2)) FROM {v})"
+    m3 = f"(SELECT avg(power(x - {mean}, 3)) FROM {v})"
+    m4 = f"(SELECT avg(power(x - {mean}, 4)) FROM {v})"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(x) AS n, min(x) AS min, "
+            f"max(x) AS max, avg(x) AS mean, stddev_samp(x) AS stddev, quantile_cont(x, 0.25) AS q1, "
+            f"quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, "
+            f"CASE WHEN {m2} <> 0 THEN {m3} / power({m2}, 1.5) END AS skewness, "
+            f"CASE WHEN {m2} <> 0 THEN {m4} / power({m2}, 2) - 3 END AS kurtosis, "
+            f"count(*) FILTER (WHERE x = 0) AS zeros, count(*) FILTER (WHERE x < 0) AS negatives FROM {v}")
+
+
+NUMERIC_SUMMARY_SQL = _union([
+    _numeric_summary_sql(t, c) for t, cols in INPUT_LAYOUT.items() for c, k in cols if k in ("int", "double")
+])
+
+CORRELATIONS_SQL = _union([
+    f"SELECT '{t}' AS table_name, '{a}' AS column_a, '{b}' AS column_b, count(*) AS n, "
+    f"CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0 "
+    f"THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS corr "
+    f"FROM (SELECT CAST(\"{a}\" AS DOUBLE) AS x, CAST(\"{b}\" AS DOUBLE) AS y FROM {t} "
+    f"WHERE \"{a}\" IS NOT NULL AND \"{b}\" IS NOT NULL)"
+    for t, cols in INPUT_LAYOUT.items()
+    for i, (a, ka) in enumerate(cols) if ka in ("int", "double")
+    for b, kb in cols[i + 1:] if kb in ("int", "double")
+])
