@@ -250,3 +250,22 @@ CORRELATIONS_SQL = _union([
     for i, (a, ka) in enumerate(cols) if ka in ("int", "double")
     for b, kb in cols[i + 1:] if kb in ("int", "double")
 ])
+
+PROFILE_ALERTS_SQL = f"""
+WITH cs AS ({COLUMN_SUMMARY_SQL}),
+ns AS ({NUMERIC_SUMMARY_SQL}),
+cr AS ({CORRELATIONS_SQL})
+SELECT table_name, column_name, 'empty' AS alert FROM cs WHERE rows > 0 AND nulls = rows
+UNION
+SELECT table_name, column_name, 'constant' FROM cs WHERE distinct_values = 1
+UNION
+SELECT table_name, column_name, 'unique' FROM cs WHERE rows > 0 AND nulls = 0 AND distinct_values = rows
+UNION
+SELECT table_name, column_name, 'missing' FROM cs WHERE nulls * 2 > rows
+UNION
+SELECT table_name, column_name, 'skewed' FROM ns WHERE abs(skewness) > 20
+UNION
+SELECT table_name, column_a, 'correlated' FROM cr WHERE abs(corr) > 0.9
+UNION
+SELECT table_name, column_b, 'correlated' FROM cr WHERE abs(corr) > 0.9
+"""
