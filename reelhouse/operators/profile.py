@@ -148,14 +148,18 @@ def text_summary(df: DataFrame, table_name: str) -> DataFrame:
         "table_name", "s.*")
 
 
-def top_k_per_group(df: DataFrame, group: str, order: list, k: int, buckets: int = 64,
+def top_k_per_group(df: DataFrame, group: str, order: list, k: int, buckets: int | None = None,
                     spread_by: str | None = None) -> DataFrame:
     """The first ``k`` rows of each ``group`` in ``order``, without one task per group.
 
     Rows are first ranked within (group, hash bucket of ``spread_by``); only
     the ``k`` best of each bucket survive, so the final per-group ranking sees
-    at most ``k * buckets`` rows however large the group is.
+    at most ``k * buckets`` rows however large the group is. By default there
+    are as many buckets as shuffle partitions (at least 64), so the first
+    ranking spreads over the cluster as it grows.
     """
+    if buckets is None:
+        buckets = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     spread = F.abs(F.xxhash64(F.col(spread_by or group))) % buckets
     local = Window.partitionBy(group, "_bucket").orderBy(*order)
     candidates = (df.withColumn("_bucket", spread)
