@@ -35,8 +35,12 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+# White space of every kind: ASCII white space, the information separators U+001C-U+001F,
+# U+0085 and every space, line and paragraph separator, U+00A0 included.
+ANY_SPACE = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
+
 # A plain whole number: optional minus sign and decimal digits, nothing else.
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+\z"
 
 
 def strict_int(c: Column | str) -> Column:

@@ -132,7 +132,9 @@ def first_table_cells(html: str | None) -> list[tuple[int, str, str | None]]:
     edge white space; empty text is None. A table without ``th`` gives nothing.
     """
     rows = _parse(html).rows
-    rows = [r for r in rows if r]
+    # Rows without cells count: a cell above may span them. Only those before the header are left out.
+    while rows and not rows[0]:
+        rows = rows[1:]
     if not any(c["tag"] == "th" for r in rows for c in r):
         return []
     grid: list[list[str | None]] = []
@@ -160,7 +162,7 @@ def first_table_cells(html: str | None) -> list[tuple[int, str, str | None]]:
             out.append(pending.pop((r, col)))
             col += 1
         grid.append(out)
-        kinds.append(all(c["tag"] == "th" for c in row))
+        kinds.append(bool(row) and all(c["tag"] == "th" for c in row))
     n_header = 0
     while n_header < len(kinds) and kinds[n_header]:
         n_header += 1

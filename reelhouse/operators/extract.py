@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.columns import ANY_SPACE
 from reelhouse.functions import html as html_helpers
 from reelhouse.functions.html import first_table_cells, first_table_list_items
 
@@ -25,15 +26,10 @@ from reelhouse.functions.html import first_table_cells, first_table_list_items
 cloudpickle.register_pickle_by_value(html_helpers)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Characters stripped from both ends of extracted text: Unicode white space
-# (ASCII white space, the information separators U+001C-U+001F, U+0085 and
-# every space, line and paragraph separator, U+00A0 included).
-EDGE_SPACE = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
-
 
 def strip_unicode(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (``trim`` only removes U+0020)."""
-    return F.regexp_replace(c, f"^{EDGE_SPACE}+|{EDGE_SPACE}+$", "")
+    return F.regexp_replace(c, f"^{ANY_SPACE}+|{ANY_SPACE}+\\z", "")
 
 
 def _list_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

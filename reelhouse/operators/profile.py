@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, ShortType, StringType
 
+from reelhouse.functions.columns import ANY_SPACE
+
 _NUMERIC = (IntegerType, LongType, ShortType, DoubleType, FloatType)
 
-# Text made only of white space: ASCII white space and Unicode space separators.
-BLANK_PATTERN = r"^[\s\p{Z}]+$"
+# Text made only of white space.
+BLANK_PATTERN = rf"^{ANY_SPACE}+\z"
 
 
 def _q(name: str) -> Column:
@@ -160,7 +162,7 @@ def top_k_per_group(df: DataFrame, group: str, order: list, k: int, buckets: int
     """
     if buckets is None:
         buckets = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    spread = F.abs(F.xxhash64(F.col(spread_by or group))) % buckets
+    spread = F.pmod(F.xxhash64(F.col(spread_by or group)), F.lit(buckets))
     local = Window.partitionBy(group, "_bucket").orderBy(*order)
     candidates = (df.withColumn("_bucket", spread)
                   .withColumn("_r", F.row_number().over(local))

@@ -18,7 +18,7 @@ from reelhouse.operators.upsert import fold
 from reelhouse.plans import gold, silver
 from reelhouse.session import scratch_path
 from reelhouse.sources.landing import read_table
-from reelhouse.sources.tsv import read_dump, write_tsv
+from reelhouse.sources.tsv import read_list, write_list
 
 
 def country_codes_of(pages: DataFrame) -> DataFrame:
@@ -31,34 +31,42 @@ def language_cells_of(pages: DataFrame) -> DataFrame:
     return html_table_cells(pages)
 
 
+def _extracted(rows: DataFrame) -> DataFrame:
+    """Write what was extracted, so that no page is parsed again when it is read more than once."""
+    path = scratch_path(rows.sparkSession, "extracted_pages")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def land_country_codes(codes: DataFrame, path: str) -> None:
     """Write (code, country) as a tab-separated list with a header and no index column."""
-    write_tsv(codes.orderBy("page_id", "pos").select("code", "country"), path)
+    write_list(codes.orderBy("page_id", "pos").select("code", "country"), path)
 
 
 def land_language_codes(cells: DataFrame, path: str) -> None:
-    """Write one wide tab-separated list per page (folder ``page_id=<id>``), flattened names as header."""
-    order = (cells.groupBy("column_name").agg(F.min(F.struct("page_id", "row")).alias("_first"))
-             .orderBy("_first"))
-    # Header names of a table: a short list, read once to fix the pivot's columns.
-    names = [r["column_name"] for r in order.select("column_name").collect()]
-    wide = cells_to_rows(cells, names).orderBy("page_id", "row").drop("row")
-    (wide.write.mode("overwrite").partitionBy("page_id").format("csv")
-     .option("header", "true").option("sep", "\t").option("nullValue", "\\N")
-     .option("quote", "").option("escape", "").option("emptyValue", "")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").save(path))
+    """Write one wide tab-separated list per page (folder ``page_id=<id>``), its own flattened names as header.
+
+    Pages with the same header are written together, so there is one write per kind of header.
+    """
+    columns = cells.groupBy("page_id", "column_name").agg(F.min("row").alias("first"))
+    headers = columns.groupBy("page_id").agg(F.sort_array(F.collect_list(F.struct("first", "column_name"))).alias("names"))
+    headers = headers.select("page_id", F.col("names.column_name").alias("names"))
+    for header in headers.select("names").distinct().collect():
+        same = headers.where(F.col("names") == F.array(*map(F.lit, header["names"]))).select("page_id")
+        wide = cells_to_rows(cells.join(same, "page_id", "left_semi"), header["names"])
+        write_list(wide.orderBy("page_id", "row").drop("row"), path, mode="append", partition_by=("page_id",))
 
 
 def country_codes_from_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Extract country codes from the code pages and land them as a list."""
-    codes = country_codes_of(read_table(spark, folder, "code_pages"))
+    codes = _extracted(country_codes_of(read_table(spark, folder, "code_pages")))
     land_country_codes(codes, scratch_path(spark, "country_codes_list"))
     return codes
 
 
 def language_codes_from_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the language table cells from the code pages and land one list per page."""
-    cells = language_cells_of(read_table(spark, folder, "code_pages"))
+    cells = _extracted(language_cells_of(read_table(spark, folder, "code_pages")))
     land_language_codes(cells, scratch_path(spark, "language_codes_lists"))
     return cells
 
@@ -83,7 +91,7 @@ def region_dimension_from_pages(spark: SparkSession, pages: DataFrame, load_dt:
     fields read back as NULL.
     """
     land_country_codes(newest_page_codes(pages).withColumn("page_id", F.lit(0)), landing_path)
-    bronze = read_dump(spark, landing_path, load_dt)
+    bronze = read_list(spark, landing_path, load_dt)
     cleaned = silver.clean("silver_country_codes", silver.country_codes(bronze))
     staged = gold.region_staging(cleaned, load_dt)
     return fold(gold.DIM_REGION, None, staged).select(*gold.DIM_REGION.public_columns)

@@ -138,14 +138,19 @@ def regional_release_staging(silver_releases: DataFrame, dim_title: DataFrame) -
 
 
 def work_staging(silver_credits: DataFrame, dim_title: DataFrame, dim_person: DataFrame) -> DataFrame:
-    """Credits of known titles and known people (others are dropped, not mapped to unknown)."""
+    """Credits of known titles and known people (others are dropped, not mapped to unknown).
+
+    The rows are dealt out by the fact's keys at the end. Without that, the upsert would group them where
+    the join on people left them, all credits of a very busy person in one task; with it, that join can be split.
+    """
     t = dim_title.select(F.col("tconst").alias("t_tconst"), "title_id")
     p = dim_person.select(F.col("nconst").alias("p_nconst"), "person_id")
     return (silver_credits
             .join(t, F.col("tconst") == F.col("t_tconst"))
             .join(p, F.col("nconst") == F.col("p_nconst"))
             .select("title_id", "tconst", "person_id", "nconst", "category", "job",
-                    F.col("characters").alias("character"), *AUDIT_COLUMNS))
+                    F.col("characters").alias("character"), *AUDIT_COLUMNS)
+            .repartition(*FACT_WORK.keys))
 
 
 # Reference SQL (DuckDB dialect): the cleaned tables and the star schema of a

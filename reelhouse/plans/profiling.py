@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators import profile
 from reelhouse.sources import fs
 from reelhouse.sources.landing import INPUTS, read_table
-from reelhouse.sources.tsv import read_tsv, with_line_numbers
+from reelhouse.sources.tsv import read_tsv
 
 
 def _over_tables(spark: SparkSession, folder: str, fn: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
@@ -106,20 +106,17 @@ def _file_profile(df: DataFrame, file_name: str) -> DataFrame:
                     "min_length", "max_length"))
 
 
-def profile_files(spark: SparkSession, folder: str, max_rows: int | None = None) -> DataFrame:
-    """Profile every delimited file in ``folder``, optionally only its first ``max_rows`` data lines.
+def profile_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile every delimited file in ``folder``, whole.
 
     The folder listing happens once on the driver; each file becomes one
-    scan in a single unioned plan. Without a cap the whole file is read.
+    scan in a single unioned plan.
     """
     out = None
     for entry in fs.list_dir(spark, folder):
         if entry.is_dir:
             continue
-        df = read_tsv(spark, entry.path)
-        if max_rows is not None:
-            df = with_line_numbers(df).filter(F.col("line_no") < max_rows).drop("line_no")
-        part = _file_profile(df, entry.name)
+        part = _file_profile(read_tsv(spark, entry.path), entry.name)
         out = part if out is None else out.unionByName(part)
     if out is None:
         return spark.createDataFrame([], "file_name string, column_name string, rows bigint, nulls bigint, "

@@ -9,7 +9,7 @@ judges the unfiltered rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import strict_int
@@ -80,6 +80,19 @@ def titles_ratings(basics: DataFrame, ratings: DataFrame, episodes: DataFrame) -
     )
 
 
+# A JSON array of double-quoted strings and nothing else.
+_JSON_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_TEXTS = rf'(?s)\A\s*\[\s*(?:{_JSON_TEXT}\s*(?:,\s*{_JSON_TEXT}\s*)*+)?\]\s*\z'
+
+
+def role_names(text: Column) -> Column:
+    """The strings of a JSON array of strings; NULL for any other text.
+
+    The JSON reader alone would also take numbers, single quotes and text after the array.
+    """
+    return F.when(text.rlike(_JSON_TEXTS), F.from_json(text, "array<string>"))
+
+
 def principals(credits: DataFrame, crew: DataFrame) -> DataFrame:
     """One row per credited character, plus director and writer rows from the crew lists.
 
@@ -90,7 +103,7 @@ def principals(credits: DataFrame, crew: DataFrame) -> DataFrame:
     """
     acted = credits.select(
         "tconst", "nconst", "category", "job",
-        F.explode_outer(F.from_json("characters", "array<string>")).alias("characters"),
+        F.explode_outer(role_names(F.col("characters"))).alias("characters"),
         *_AUDIT,
     )
     roles = crew.select(

@@ -223,7 +223,7 @@ _BUILD_LOCK = threading.RLock()
 
 
 def _fingerprint(spark: SparkSession, folder: str) -> tuple:
-    return tuple((e.name, e.size, e.modification_time_ms) for e in fs.list_dir(spark, folder))
+    return tuple(fs.data_files(spark, folder))
 
 
 def built_once(spark: SparkSession, purpose: str, folder: str, build: Callable[[], object],
@@ -262,10 +262,15 @@ def gold_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def silver_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Silver table ``name`` (declared columns, no audit), cleaned from the inputs in ``folder``."""
+    """Silver table ``name`` (declared columns, no audit), cleaned from the inputs in ``folder`` and written.
+
+    Only the inputs of this table are read.
+    """
     landing = Landing(spark, folder)
     bronze = {n: landing.bronze(n, DEFAULT_FIRST_LOAD) for n in silver.INPUTS_OF[name]}
-    return silver.clean(name, silver.build(name, bronze)).select(*silver.COLUMNS[name])
+    wh = Warehouse(spark, scratch_path(spark, "silver"))
+    written = wh.store.write(name, silver.clean(name, silver.build(name, bronze)))
+    return spark.read.parquet(written).select(*silver.COLUMNS[name])
 
 
 def rule_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,6 +76,17 @@ def delete(spark: SparkSession, path: str) -> None:
     _fs(spark, path).delete(_jvm_path(spark, path), True)
 
 
+def data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of every file below a folder, in order of paths."""
+    found = []
+    if exists(spark, path):
+        files = _fs(spark, path).listFiles(_jvm_path(spark, path), True)
+        while files.hasNext():
+            status = files.next()
+            found.append((str(status.getPath()), int(status.getLen()), int(status.getModificationTime())))
+    return sorted(found)
+
+
 def list_dir(spark: SparkSession, path: str) -> list[FileEntry]:
     """Entries of a folder, sorted by name; hidden (``_``/``.``) entries skipped."""
     fs = _fs(spark, path)

@@ -83,5 +83,9 @@ class Landing:
             texts = stamped.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in data],
                                    *AUDIT_COLUMNS)
             return normalize_columns(texts)
-        return read_dump(self.spark, self._dump_file(name), load_dt, quoting=self.quoting,
-                         partitions=self.partitions)
+        path = self._dump_file(name)
+        partitions = self.partitions
+        if partitions is None and path.endswith(".gz"):
+            # One task has to read a gzip file; everything after that is shared out.
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return read_dump(self.spark, path, load_dt, quoting=self.quoting, partitions=partitions)

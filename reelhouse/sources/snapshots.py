@@ -29,6 +29,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own: dict[str, list[str]] = {}
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -83,6 +84,7 @@ class SnapshotStore:
         """Write ``df`` as the next version of ``name``; returns its folder."""
         path = self._next_path(name)
         df.write.mode("errorifexists").parquet(path)
+        self._own.setdefault(name, []).append(path)
         return path
 
     def put_meta(self, path: str, meta: dict) -> None:
@@ -97,10 +99,15 @@ class SnapshotStore:
         return json.loads(fs.read_text(self.spark, f"{path}/{_META}"))
 
     def drop(self, name: str) -> bool:
-        """Drop ``name`` if it exists; True when something was dropped."""
+        """Drop ``name`` if it exists; True when something was dropped.
+
+        Versions that this object wrote are deleted. Older ones stay on disk behind the drop marker.
+        """
         if not self.exists(name):
             return False
         path = self._next_path(name)
         fs.mkdirs(self.spark, path)
         fs.touch(self.spark, f"{path}/{_DROPPED}")
+        for written in self._own.pop(name, []):
+            fs.delete(self.spark, written)
         return True

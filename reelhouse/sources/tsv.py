@@ -18,6 +18,10 @@ from reelhouse.functions.columns import normalize_columns
 from reelhouse.sources import fs
 
 NULL_TEXT = "\\N"
+_LIST_OPTIONS = {
+    "header": "true", "sep": "\t", "nullValue": NULL_TEXT, "quote": '"', "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 AUDIT_COLUMNS = ("load_dt", "source_file_path", "source_file_version")
 
 
@@ -77,6 +81,21 @@ def read_dump(spark: SparkSession, path: str, load_dt: dt.datetime, quoting: boo
     return normalize_columns(stamped)
 
 
+def write_list(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> None:
+    """Write scraped text as a tab-separated list with a header; :func:`read_list` gives the same text back.
+
+    Text with a tab, a quote or a line break is put in quotes.
+    """
+    (df.write.mode(mode).partitionBy(*partition_by).format("csv").options(**_LIST_OPTIONS)
+     .option("emptyValue", '""').save(path))
+
+
+def read_list(spark: SparkSession, path: str, load_dt: dt.datetime) -> DataFrame:
+    """Bronze ingest of a list that :func:`write_list` wrote."""
+    raw = spark.read.format("csv").options(**_LIST_OPTIONS).option("multiLine", "true").load(path)
+    return normalize_columns(with_audit(raw, load_dt))
+
+
 def write_tsv(df: DataFrame, path: str, compression: str | None = None, mode: str = "overwrite") -> None:
     """Write a header line and tab-separated rows, ``\\N`` for NULL, no index column.
 
