@@ -29,8 +29,11 @@ from reelhouse.llm.scratch import stored
 
 #: Words whose counts every task holds; rarer ones are joined.
 HELD_WORDS = 150_000
-#: Documents of the first, short training.
-FIRST_DOCUMENTS = 3_000
+#: A held word is at least one in so many tokens.
+RAREST_HELD = 5_000_000
+#: Documents of the first, short training, and how often it goes through them.
+FIRST_DOCUMENTS = 1_000
+FIRST_PASSES = 3
 
 ENDING_GROUPS = recurrent.CLASS_SIZE - 1
 END_SYMBOL = ENDING_GROUPS
@@ -97,13 +100,15 @@ class Vocabulary:
         return symbols, places[places >= 0], rare
 
 
-def _trained(texts: DataFrame, vocabulary, weights: np.ndarray) -> DataFrame:
+def _trained(texts: DataFrame, vocabulary, weights: np.ndarray, passes: int = 1) -> DataFrame:
     """One row per partition: weights trained on its texts, times its tokens, and its tokens."""
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = recurrent.Trainer(weights)
         for batch in batches:
             for at in range(0, batch.num_rows, _SLICE):
-                trainer.learn([vocabulary.value.read(t.as_py())[0] for t in batch.column(0).slice(at, _SLICE)], END_SYMBOL)
+                read = [vocabulary.value.read(t.as_py())[0] for t in batch.column(0).slice(at, _SLICE)]
+                for _ in range(passes):
+                    trainer.learn(read, END_SYMBOL)
         if trainer.symbols:
             total = (trainer.flat.astype(np.float64) * trainer.symbols).tobytes()
             yield pa.record_batch([pa.array([total], pa.binary()), pa.array([trainer.symbols], pa.int64())], names=["weights", "tokens"])
@@ -169,7 +174,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     totals = counts.agg(F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
     tokens, distinct = totals["tokens"] + ends, totals["words"] + (ends > 0)
 
-    held = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()
+    # At most RAREST_HELD words can have this share of all tokens each, and in running text far fewer do.
+    frequent = counts.where(F.col("n") * RAREST_HELD >= tokens)
+    held = frequent.orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()
     network_words = held[:_KNOWN_SYMBOLS]
     # Each group's smoothed counts, without the words that are symbols themselves, and one unseen word.
     group = F.crc32(F.substring("word", -2, 2)) % ENDING_GROUPS
@@ -182,7 +189,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         [bytes(r["word"]) for r in held], np.array([r["n"] for r in held], np.float64), np.log10(np.maximum(sums, 0.5))))
 
     few = training.orderBy(F.xxhash64("doc_id", "text")).limit(FIRST_DOCUMENTS).coalesce(1)
-    weights = averaged(_trained(few, vocabulary, recurrent.start_weights()))
+    weights = averaged(_trained(few, vocabulary, recurrent.start_weights(), FIRST_PASSES))
     if weights is None:
         weights = recurrent.start_weights()
     else:

@@ -57,7 +57,7 @@ def windows(documents: list[np.ndarray], begin: int, lanes: int = LANES) -> Iter
     lengths = np.array([sum(len(documents[k]) for k in lane) for lane in dealt])
     order = np.argsort(-lengths, kind="stable")
     lengths = lengths[order]
-    symbols = np.zeros((int(lengths.max(initial=0)), len(order)), np.int32)
+    symbols = np.zeros((int(lengths.max(initial=0)), len(order)), np.int16)
     owner = np.zeros_like(symbols)
     first = np.zeros(symbols.shape, bool)
     for column, lane in enumerate(order):
@@ -66,14 +66,16 @@ def windows(documents: list[np.ndarray], begin: int, lanes: int = LANES) -> Iter
             end = at + len(documents[k])
             symbols[at:end, column], owner[at:end, column], first[at, column] = documents[k], k, True
             at = end
-    previous = np.vstack([np.full((1, len(order)), begin, np.int32), symbols[:-1]])
-    previous[first] = begin
+    last = np.full(len(order), begin, np.int16)
     at = 0
     while at < len(symbols):
         running = int((lengths > at).sum())
         end = min(at + WINDOW, int(lengths[running - 1]))
-        yield previous[at:end, :running], symbols[at:end, :running], first[at:end, :running], owner[at:end, :running]
-        at = end
+        here = symbols[at:end, :running]
+        previous = np.vstack([last[None, :running], here[:-1]])
+        previous[first[at:end, :running]] = begin
+        yield previous, here, first[at:end, :running], owner[at:end, :running]
+        last, at = here[-1], end
 
 
 def _forward(w: dict[str, np.ndarray], previous: np.ndarray, first: np.ndarray, state: np.ndarray, keep: bool):
@@ -107,7 +109,7 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 def _output(w: dict[str, np.ndarray], hidden: np.ndarray, symbols: np.ndarray, grads: dict[str, np.ndarray] | None):
     """Natural log probability of each symbol; with ``grads``, also the gradient by hidden state."""
     rows = np.concatenate([hidden.reshape(-1, HIDDEN), np.ones((symbols.size, 1), np.float32)], axis=1)
-    kind, place = np.divmod(symbols.reshape(-1), CLASS_SIZE)
+    kind, place = np.divmod(symbols.reshape(-1).astype(np.int64), CLASS_SIZE)
     order = np.argsort(kind, kind="stable")
     rows, kind, place = rows[order], kind[order], place[order]
     each = np.arange(len(rows))
@@ -199,7 +201,8 @@ class Trainer:
         norm = float(np.sqrt(np.square(gradient).sum()))
         if norm > 1:
             gradient /= np.float32(norm)
-        self.mean += np.float32(0.1) * (gradient - self.mean)
-        self.square += np.float32(0.01) * (gradient * gradient - self.square)
+        # The added trifle keeps averages of unused weights from fading into slow subnormal numbers.
+        self.mean += np.float32(0.1) * (gradient - self.mean) + np.float32(1e-15)
+        self.square += np.float32(0.01) * (gradient * gradient - self.square) + np.float32(1e-15)
         scale = np.float32(self.rate * np.sqrt(1 - 0.99 ** self.step) / (1 - 0.9 ** self.step))
         self.flat -= scale * self.mean / (np.sqrt(self.square) + np.float32(1e-6))
