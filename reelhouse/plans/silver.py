@@ -93,19 +93,26 @@ def role_names(text: Column) -> Column:
     return F.when(text.rlike(_JSON_TEXTS), F.from_json(text, "array<string>"))
 
 
-def principals(credits: DataFrame, crew: DataFrame) -> DataFrame:
-    """One row per credited character, plus director and writer rows from the crew lists.
+def credited_roles(credits: DataFrame) -> DataFrame:
+    """One row per credited character.
 
     A credit whose character list is NULL, malformed or empty keeps one row
-    with NULL ``characters``. The crew table is scanned once: each row
-    explodes into (category, list) pairs and then into list items; empty
-    items stay as empty strings and items are not de-duplicated.
+    with NULL ``characters``.
     """
-    acted = credits.select(
+    return credits.select(
         "tconst", "nconst", "category", "job",
         F.explode_outer(role_names(F.col("characters"))).alias("characters"),
         *_AUDIT,
     )
+
+
+def principals(credits: DataFrame, crew: DataFrame) -> DataFrame:
+    """Credited characters, plus director and writer rows from the crew lists.
+
+    The crew table is scanned once: each row explodes into (category, list)
+    pairs and then into list items; empty items stay as empty strings and
+    items are not de-duplicated.
+    """
     roles = crew.select(
         "tconst",
         F.explode(F.array(
@@ -122,7 +129,7 @@ def principals(credits: DataFrame, crew: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("characters"),
         *_AUDIT,
     )
-    return acted.unionByName(listed)
+    return credited_roles(credits).unionByName(listed)
 
 
 def regional_release(akas: DataFrame) -> DataFrame:

@@ -158,6 +158,18 @@ class Warehouse:
             gold.work_staging(self.table("silver_principals"), self.table("dim_title"), self.table("dim_person"))))
         return steps
 
+    def add_missing(self, landing: Landing, load_dt: dt.datetime, names: tuple[str, ...]) -> dict[str, int]:
+        """Write those of ``names`` that do not exist yet, and the missing tables that they read; nothing else."""
+        steps = self._steps(landing, load_dt)
+        wanted = set(names)
+        missing = []
+        for name in reversed(steps):
+            if name in wanted and not self.exists(name):
+                missing.append(name)
+                wanted.update(steps[name][0])
+        return _run_graph({name: (tuple(d for d in steps[name][0] if d in missing), steps[name][1])
+                           for name in reversed(missing)})
+
     def _run_layer(self, landing: Landing | None, load_dt: dt.datetime | None, names: tuple[str, ...]) -> dict[str, int]:
         steps = self._steps(landing, load_dt)
         return _run_all({n: steps[n][1] for n in names})
@@ -240,25 +252,25 @@ def built_once(spark: SparkSession, purpose: str, folder: str, build: Callable[[
         return value
 
 
-def warehouse_for(spark: SparkSession, folder: str, load_dt: dt.datetime = DEFAULT_FIRST_LOAD) -> Warehouse:
-    """A warehouse after one first load of the inputs in ``folder``, built once per process.
+def warehouse_for(spark: SparkSession, folder: str, load_dt: dt.datetime = DEFAULT_FIRST_LOAD,
+                  names: tuple[str, ...] = GOLD) -> Warehouse:
+    """A warehouse holding ``names`` after a first load of the inputs in ``folder``.
 
-    The tables are written under the session's checkpoint folder.
+    One warehouse per process and inputs serves every caller; each call adds the tables that are still
+    missing. They are written under the session's checkpoint folder.
     """
-    def build() -> Warehouse:
-        wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-        wh.refresh(Landing(spark, folder), load_dt)
-        return wh
-
-    return built_once(spark, f"first_load@{load_dt.isoformat()}", folder, build,
-                      lambda wh: all(wh.exists(t) for t in GOLD))
+    wh = built_once(spark, f"first_load@{load_dt.isoformat()}", folder,
+                    lambda: Warehouse(spark, scratch_path(spark, "warehouse")))
+    with _BUILD_LOCK:
+        wh.add_missing(Landing(spark, folder), load_dt, names)
+    return wh
 
 
 def gold_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Gold table ``name`` (declared columns, no audit) after a first load of ``folder``."""
+    """Gold table ``name`` (declared columns, no audit) after a first load of the inputs that it needs."""
     target = gold.TARGETS[name]
     cols = ([target.id_col] if target.id_col else []) + target.columns
-    return warehouse_for(spark, folder).table(name).select(*cols)
+    return warehouse_for(spark, folder, names=(name,)).table(name).select(*cols)
 
 
 def silver_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
