@@ -37,6 +37,9 @@ FULL_DEPTH = 10
 BLOCK_TEXTS = 400
 BLOCK_CHARS = 8_000_000
 
+#: Words of 64 bits in the filter that keeps other texts out of the search for candidates' texts: 8 MB at most.
+FILTER_WORDS = 1 << 18
+
 _COLUMNS = 8192
 _SLICE_CHARS = 400_000
 
@@ -172,6 +175,27 @@ def verified_links(members: DataFrame, min_similarity: float) -> DataFrame:
     return dealt.mapInArrow(compare, "text_key bigint, other bigint, links bigint")
 
 
+def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` with their texts.
+
+    Every member sets one bit of a filter whose size is bounded. Documents without that bit are left out
+    before the join, so that their texts aren't shuffled; the join then settles the others exactly.
+    """
+    def word(of: Column) -> Column:
+        return F.shiftrightunsigned(of, 6).bitwiseAND(F.lit(FILTER_WORDS - 1))
+
+    def bit(of: str) -> Column:
+        return F.expr(f"shiftleft(1L, cast({of} & 63 as int))")
+
+    marks = members.select(F.xxhash64("first_id", "text_key").alias("_mark"))
+    marks = marks.groupBy(word(F.col("_mark")).alias("_word")).agg(F.bit_or(bit("_mark")).alias("_bits"))
+    keyed = docs.select(F.col("doc_id").alias("id"), text_key_of(F.col("text")).alias("key"), "text")
+    hashed = keyed.withColumn("_hash", F.xxhash64("id", "key"))
+    likely = hashed.join(F.broadcast(marks), (word(F.col("_hash")) == F.col("_word"))
+                         & (F.col("_bits").bitwiseAND(bit("_hash")) != 0)).select("id", "key", "text")
+    return likely.join(members, (F.col("key") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("first_id")))
+
+
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
                            target_recall: float = TARGET_RECALL) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) with its class of near duplicates.
@@ -194,9 +218,7 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     sizes = grouped.groupBy("root").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("chars") / BLOCK_CHARS)).alias("blocks"))
     members = stored(grouped.join(sizes, "root").select("root", "blocks", "text_key", "first_id", "copies"), "candidate-texts")
-    with_text = docs.select(F.col("doc_id").alias("id"), text_key_of(F.col("text")).alias("key"), "text").join(
-        members, (F.col("key") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("first_id")))
-    links = stored(verified_links(with_text, min_similarity), "verified-links")
+    links = stored(verified_links(_texts_of(docs, members), min_similarity), "verified-links")
     classes = components(links.select(F.col("text_key").alias("a"), F.col("other").alias("b")))
 
     per_text = (texts.join(links.groupBy("text_key").agg(F.sum("links").alias("links")), "text_key", "left")
