@@ -11,6 +11,8 @@ partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, ShortType, StringType
@@ -43,32 +45,38 @@ def long_values(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.select(F.explode(pairs).alias("kv")).select("kv.column_name", "kv.value")
 
 
-def column_summary(df: DataFrame, table_name: str, approx_rsd: float | None = None) -> DataFrame:
-    """(table_name, column_name, data_type, rows, nulls, distinct_values) per column.
+def missing_values(df: DataFrame, table_name: str, **more: Callable[[Column], Column]) -> DataFrame:
+    """(table_name, column_name, data_type, rows, nulls) per column, from one aggregate over the table.
 
-    With ``approx_rsd`` the distinct count comes from a HyperLogLog++
-    sketch with that relative standard deviation instead of an exact count.
+    Each of ``more`` names a further bigint column and gives the aggregate that fills it.
     """
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    rows_and_nulls = df.agg(F.count(F.lit(1)).alias("_rows"),
-                            *[F.count_if(_q(c).isNull()).alias(f"_n{i}") for i, c in enumerate(df.columns)])
-    nulls = rows_and_nulls.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"), F.col(f"_n{i}").alias("nulls"))
-        for i, c in enumerate(df.columns)])).alias("s")).select("s.*")
-    values = long_values(df)
-    if approx_rsd is None:
-        distinct = values.groupBy("column_name").agg(F.count_distinct("value").alias("distinct_values"))
-    else:
-        distinct = values.groupBy("column_name").agg(
-            F.approx_count_distinct("value", approx_rsd).alias("distinct_values"))
-    type_map = F.create_map(*[x for c in df.columns for x in (F.lit(c), F.lit(types[c]))])
-    return (nulls.join(F.broadcast(distinct), "column_name", "left")
-            .select(F.lit(table_name).alias("table_name"), "column_name",
-                    type_map[F.col("column_name")].alias("data_type"),
-                    F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
+    counted = df.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                 F.count_if(_q(f.name).isNull()).alias("nulls"),
+                 *[of(_q(f.name)).alias(name) for name, of in more.items()]).alias(f"c{i}")
+        for i, f in enumerate(df.schema.fields)])
+    each = counted.select("rows", F.explode(F.array(*[f"c{i}" for i in range(len(df.columns))])).alias("c"))
+    return each.select(F.lit(table_name).alias("table_name"), "c.column_name", "c.data_type", "rows", "c.nulls",
+                       *[f"c.{name}" for name in more])
+
+
+def column_summary(df: DataFrame, table_name: str) -> DataFrame:
+    """(table_name, column_name, data_type, rows, nulls, distinct_values) per column."""
+    distinct = long_values(df).groupBy("column_name").agg(F.count_distinct("value").alias("distinct_values"))
+    # One row per column of the table: a bounded side.
+    return (missing_values(df, table_name).join(F.broadcast(distinct), "column_name", "left")
+            .select("table_name", "column_name", "data_type", "rows", "nulls",
                     F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
 
 
+def approx_column_summary(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
+    """(table_name, column_name, rows, nulls, approx_distinct) from a single scan.
+
+    Distinct values are estimated by one HyperLogLog++ sketch per column with relative standard deviation ``rsd``.
+    """
+    return missing_values(df, table_name, approx_distinct=lambda c: F.approx_count_distinct(c, rsd)).drop("data_type")
+
+
 def numeric_summary(df: DataFrame, table_name: str) -> DataFrame:
     """Range, mean, sample deviation, exact quartiles, population skewness and kurtosis, zeros, negatives.
 
@@ -107,6 +115,18 @@ def numeric_summary(df: DataFrame, table_name: str) -> DataFrame:
         "table_name", "s.*")
 
 
+def skewness(df: DataFrame, table_name: str) -> DataFrame:
+    """(table_name, column_name, skewness) of every numeric column; NULL for a constant one."""
+    cols = numeric_columns(df)
+    if not cols:
+        return _empty_numeric(df).select("table_name", "column_name", "skewness")
+    wide = df.agg(*[F.struct(F.lit(c).alias("column_name"), F.when(
+        F.var_pop(_q(c).cast("double")) != 0, F.skewness(_q(c).cast("double"))).alias("skewness")).alias(f"c{i}")
+        for i, c in enumerate(cols)])
+    return wide.select(F.lit(table_name).alias("table_name"),
+                       F.explode(F.array(*[f"c{i}" for i in range(len(cols))])).alias("c")).select("table_name", "c.*")
+
+
 def _empty_numeric(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(
         [], "table_name string, column_name string, n bigint, min double, max double, mean double, "
@@ -201,8 +221,9 @@ def histogram(df: DataFrame, table_name: str, bins: int = 10) -> DataFrame:
     ranges_long = ranges.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"lo{i}").alias("lo"), F.col(f"hi{i}").alias("hi"))
         for i, c in enumerate(cols)])).alias("r")).select("r.*").filter(F.col("lo").isNotNull())
-    values = (long_values(df, cols).filter(F.col("value").isNotNull())
-              .select("column_name", F.col("value").cast("double").alias("x")))
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), _q(c).cast("double").alias("x")) for c in cols])).alias("v")
+    ).select("v.*").filter(F.col("x").isNotNull())
     # One row per numeric column: a bounded table, broadcast to the value scan.
     binned = values.join(F.broadcast(ranges_long), "column_name").select(
         "column_name", bin_of(F.col("x"), F.col("lo"), F.col("hi"), bins).alias("bin"))
@@ -288,9 +309,9 @@ def null_patterns(df: DataFrame, table_name: str) -> DataFrame:
             .select(F.lit(table_name).alias("table_name"), "null_columns", "cnt"))
 
 
-def alerts(summary: DataFrame, numeric: DataFrame, corr: DataFrame,
+def alerts(summary: DataFrame, skew: DataFrame, corr: DataFrame,
            skew_limit: float = 20.0, corr_limit: float = 0.9) -> DataFrame:
-    """(table_name, column_name, alert) from the column, numeric and correlation summaries."""
+    """(table_name, column_name, alert) from the column summary, skewness and correlations."""
     s = summary
     by_column = s.select("table_name", "column_name", F.explode(F.array(
         F.when((s.rows > 0) & (s.nulls == s.rows), F.lit("empty")),
@@ -298,7 +319,7 @@ def alerts(summary: DataFrame, numeric: DataFrame, corr: DataFrame,
         F.when((s.rows > 0) & (s.nulls == 0) & (s.distinct_values == s.rows), F.lit("unique")),
         F.when(s.nulls * 2 > s.rows, F.lit("missing")),
     )).alias("alert"))
-    skewed = numeric.filter(F.abs(F.col("skewness")) > skew_limit).select(
+    skewed = skew.filter(F.abs(F.col("skewness")) > skew_limit).select(
         "table_name", "column_name", F.lit("skewed").alias("alert"))
     strong = corr.filter(F.abs(F.col("corr")) > corr_limit)
     correlated = (strong.select("table_name", F.col("column_a").alias("column_name"))

@@ -31,11 +31,8 @@ def column_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _over_tables(spark, folder, profile.column_summary)
 
 
-def approx_column_summary(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    def one(df: DataFrame, name: str) -> DataFrame:
-        return profile.column_summary(df, name, approx_rsd=rsd).select(
-            "table_name", "column_name", "rows", "nulls", F.col("distinct_values").alias("approx_distinct"))
-    return _over_tables(spark, folder, one)
+def approx_column_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _over_tables(spark, folder, profile.approx_column_summary)
 
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +68,7 @@ def null_patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.alerts(column_summary(spark, folder), numeric_summary(spark, folder),
+    return profile.alerts(column_summary(spark, folder), _over_tables(spark, folder, profile.skewness),
                           correlations(spark, folder))
 
 

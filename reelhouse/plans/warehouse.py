@@ -14,11 +14,13 @@ import os
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.changes import change_feed
+from reelhouse.operators.profile import missing_values
 from reelhouse.operators.upsert import KeyedTarget, UpsertResult, public_view, upsert
 from reelhouse.plans import gold, silver
 from reelhouse.session import scratch_path
@@ -73,6 +75,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = SnapshotStore(spark, self.root)
+        self._named = False
 
     # ---- reading -------------------------------------------------------------
 
@@ -94,12 +97,27 @@ class Warehouse:
     def bronze_frames(self) -> dict[str, DataFrame]:
         return {name: self.table(f"bronze_{name}") for name in INPUTS}
 
+    def name_tables(self) -> None:
+        """Let SQL in this session read every table by its name, such as ``SELECT * FROM dim_title``.
+
+        Tables that this object writes later show under their names as soon as they are complete.
+        """
+        self._named = True
+        for name in BRONZE + SILVER + GOLD:
+            if self.exists(name):
+                self._show(name)
+
+    def _show(self, name: str) -> None:
+        if self._named:
+            self.table(name).createOrReplaceTempView(name)
+
     # ---- writing -------------------------------------------------------------
 
     def _write(self, name: str, df: DataFrame) -> int:
         """Write the next version of ``name``; the row count is observed during the write."""
         observation = Observation(f"rows_{name}")
         self.store.write(name, df.observe(observation, F.count(F.lit(1)).alias("rows")))
+        self._show(name)
         return int(observation.get["rows"])
 
     def upsert_table(self, target: KeyedTarget, changes: DataFrame) -> int:
@@ -121,6 +139,7 @@ class Warehouse:
             if target.id_col:
                 meta["max_id"] = int(seen["max_id"] or 0)
             self.store.put_meta(path, meta)
+            self._show(target.name)
             return meta["rows"]
         finally:
             result.release()
@@ -225,6 +244,8 @@ class Warehouse:
         for name in dict.fromkeys(names):
             if self.store.drop(name):
                 dropped.append(name)
+                if self._named:
+                    self.spark.catalog.dropTempView(name)
         return dropped
 
 
@@ -266,6 +287,15 @@ def warehouse_for(spark: SparkSession, folder: str, load_dt: dt.datetime = DEFAU
     return wh
 
 
+def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of the 22 tables as SQL sees them: its layer, type, rows and missing values."""
+    wh = warehouse_for(spark, folder, names=BRONZE + SILVER + GOLD)
+    wh.name_tables()
+    parts = [missing_values(spark.table(name), name).select(F.lit(layer).alias("layer"), "*")
+             for layer, names in (("bronze", BRONZE), ("silver", SILVER), ("gold", GOLD)) for name in names]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def gold_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Gold table ``name`` (declared columns, no audit) after a first load of the inputs that it needs."""
     target = gold.TARGETS[name]
@@ -292,4 +322,4 @@ def rule_counts(spark: SparkSession, folder: str) -> DataFrame:
     return silver.rule_report(bronze)
 
 
-__all__ = ["Warehouse", "warehouse_for", "gold_table", "silver_table", "rule_counts"]
+__all__ = ["Warehouse", "warehouse_for", "data_dictionary", "gold_table", "silver_table", "rule_counts"]

@@ -69,3 +69,11 @@ def test_correlations_duplicates_and_patterns(df, spark):
     assert (d.rows, d.distinct_rows, d.duplicate_rows) == (7, 6, 1)
     pats = {r.null_columns: r.cnt for r in profile.null_patterns(df, "t").collect()}
     assert pats == {"": 4, "i": 1, "d": 1, "s": 1}
+
+
+def test_skewness_and_estimates_agree_with_the_exact_summaries(df):
+    exact = {r["column_name"]: r["skewness"] for r in profile.numeric_summary(df, "t").collect()}
+    assert {r["column_name"]: r["skewness"] for r in profile.skewness(df, "t").collect()} == exact
+    counted = {r["column_name"]: (r["rows"], r["nulls"], r["distinct_values"]) for r in profile.column_summary(df, "t").collect()}
+    assert {r["column_name"]: (r["rows"], r["nulls"], r["approx_distinct"])
+            for r in profile.approx_column_summary(df, "t").collect()} == counted
