@@ -159,10 +159,12 @@ def verified_links(members: DataFrame, min_similarity: float) -> DataFrame:
         rows = (row for batch in batches for start, end in _slices(batch.column(6))
                 for row in zip(*[c.to_pylist() for c in batch.slice(start, end - start).columns]))
         found: list[np.ndarray] = []
-        for _, group in groupby(rows, key=lambda r: r[:3]):
+        for (_, i, j), group in groupby(rows, key=lambda r: r[:3]):
             # A row that occurs twice in the input is one text here.
             once = {r[4]: r for r in group}
             second, keys, copies, texts = zip(*[r[3:] for r in once.values()])
+            if i < j and len(set(second)) == 1:
+                continue  # The other block is empty; links inside this one are counted where it meets itself.
             keys = np.array(keys, np.int64)
             links, other = _compare(keys, np.array(copies, np.int64), np.array(second), list(texts), min_similarity)
             found.append(np.stack([keys, other, links.astype(np.int64)])[:, links > 0])

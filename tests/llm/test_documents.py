@@ -113,6 +113,15 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {(r["class_id"], r["n_links"]) for r in found} == {(0, 59)}
 
 
+def test_links_are_counted_once_with_more_blocks_than_texts(spark, monkeypatch):
+    # So many texts that some share a block while others are empty.
+    base = prose(random.Random(6), 300)
+    rows = [(k, f"{base} end{k}", "en", "s", 0, 1) for k in range(12)]
+    monkeypatch.setattr(near_duplicates, "BLOCK_CHARS", len(base) * 3 // 4)
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r["class_id"], r["n_links"]) for r in found] == [(0, 11)] * 12
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark, docs):
     rng = random.Random(9)
     items = [prose(rng, n, 10_000) for n in (3, 14, 40, 200)] + [None, "..."]
