@@ -205,6 +205,7 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     * ``class_id``: the smallest ``doc_id`` in the class; links connect a class, also over several steps
     * ``n_links``: other documents whose texts are equal or similar enough, by direct comparison
     * ``text_key``: ``text_key_of`` the text, null for a null text
+    * ``root``: the smallest ``text_key`` in the class, which tells classes apart where ids are null or repeated
     """
     ids = stored(docs.select("doc_id", F.when(F.col("text").isNotNull(), text_key_of(F.col("text"))).alias("text_key"),
                              F.col("text").isNull().alias("no_text"), F.length("text").alias("chars")), "document-texts")
@@ -228,20 +229,20 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
                 .select("text_key", "first_id", F.coalesce("root", "text_key").alias("root"),
                         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     lowest = per_text.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    per_text = stored(per_text.join(lowest, "root").select("text_key", "class_id", "n_links"), "text-classes")
+    per_text = stored(per_text.join(lowest, "root").select("text_key", "root", "class_id", "n_links"), "text-classes")
     with_class = ids.join(per_text, "text_key", "left")
     return with_class.select(
         "doc_id", F.when(F.col("no_text"), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.when(F.col("no_text"), 0).otherwise(F.col("n_links")).cast("bigint").alias("n_links"), "text_key")
+        F.when(F.col("no_text"), 0).otherwise(F.col("n_links")).cast("bigint").alias("n_links"), "text_key", "root")
 
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near duplicates: one row per class, with all its columns.
 
-    The row with the smallest id stays; of equal rows, any one. Null texts all stay.
+    The row with the smallest id stays; of equal rows, any one. Null texts all stay. Ids may be null or repeated.
     """
     key = text_key_of(F.col("text"))
-    chosen = near_duplicate_classes(docs).where("text_key is not null").groupBy("class_id").agg(
+    chosen = near_duplicate_classes(docs).where("text_key is not null").groupBy("root", "class_id").agg(
         F.min(F.when(F.col("doc_id").eqNullSafe(F.col("class_id")), F.col("text_key"))).alias("_text_key"))
     first = docs.withColumn("_key", key).join(
         chosen, (F.col("_key") == F.col("_text_key")) & docs["doc_id"].eqNullSafe(F.col("class_id")), "left_semi")

@@ -122,6 +122,15 @@ def test_links_are_counted_once_with_more_blocks_than_texts(spark, monkeypatch):
     assert [(r["class_id"], r["n_links"]) for r in found] == [(0, 11)] * 12
 
 
+def test_different_texts_with_null_or_repeated_ids_all_stay(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, 100) for _ in range(6)]
+    rows = list(zip([None, None, 1, 1, 2, None], texts)) + [(None, texts[0] + " end"), (3, texts[4] + " end")]
+    kept = near_duplicates.keep_one_per_class(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    found = sorted((r["doc_id"] or 0, texts.index(r["text"].removesuffix(" end"))) for r in kept)
+    assert found == [(0, 0), (0, 1), (0, 5), (1, 2), (1, 3), (2, 4)]
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark, docs):
     rng = random.Random(9)
     items = [prose(rng, n, 10_000) for n in (3, 14, 40, 200)] + [None, "..."]
