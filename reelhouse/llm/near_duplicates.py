@@ -1,9 +1,8 @@
 """Near-duplicate join: texts whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-Candidates come from a MinHash LSH forest. Every text has one path of hashes in each tree; texts that
-share the start of a path may be alike. Paths begin at full depth, where few texts meet, and are
-shortened tree by tree until a pair at the threshold is found with the target recall. Candidates are
-then verified exactly on their whole texts.
+Candidates come from banded MinHash. Every text has one path of hashes in each of several trees; texts
+that share a whole path may be alike. The lengths of the paths are fixed beforehand, so that a pair at
+the threshold is found with the target recall. Candidates are then verified exactly on their whole texts.
 
 Equal texts are searched as one, and only counted. Large groups of near copies are cut into blocks, and
 pairs of blocks are compared in tasks of bounded size that send on counts and a spanning set of links,
