@@ -55,6 +55,28 @@ def strict_int(c: Column | str) -> Column:
     return F.when(text.rlike(WHOLE_NUMBER_PATTERN), text.try_cast("int"))
 
 
+#: Types that text columns can turn out to have, the narrowest first.
+INFERRED_TYPES = ("int", "bigint", "double", "string")
+
+
+def inferred_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
+    """For each text column, the first of :data:`INFERRED_TYPES` that fits all its values.
+
+    Whole numbers within 32 or 64 bits fit the first two, the same with further digits after a point fit a double. A
+    column without values is text. Every value is judged where it lies and only the widest type found travels on,
+    so one aggregate settles all columns of a table of any size.
+    """
+    def widest(c: Column) -> Column:
+        whole = F.when(c.rlike(WHOLE_NUMBER_PATTERN), c)
+        before_point = F.when(c.rlike(r"^-?[0-9]+\.[0-9]+\z"), F.substring_index(c, ".", 1))
+        fits = (F.when(c.isNull(), None).when(whole.try_cast("int").isNotNull(), 0).when(whole.try_cast("bigint").isNotNull(), 1)
+                .when(before_point.try_cast("bigint").isNotNull(), 2).otherwise(3))
+        return F.coalesce(F.max(fits), F.lit(3))
+
+    found = df.agg(*[widest(F.col(f"`{c}`")).alias(f"c{k}") for k, c in enumerate(columns)]).first()
+    return {c: INFERRED_TYPES[rank] for c, rank in zip(columns, found)}
+
+
 def parse_ddl(ddl: str) -> StructType:
     schema = _parse_datatype_string(ddl)
     if not isinstance(schema, StructType):

@@ -69,12 +69,19 @@ def column_summary(df: DataFrame, table_name: str) -> DataFrame:
                     F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
 
 
-def approx_column_summary(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
+def approx_column_summary(df: DataFrame, table_name: str, log_buckets: int = 14) -> DataFrame:
     """(table_name, column_name, rows, nulls, approx_distinct) from a single scan.
 
-    Distinct values are estimated by one HyperLogLog++ sketch per column with relative standard deviation ``rsd``.
+    Distinct values are estimated by one sketch per column with 2 to the power of ``log_buckets`` buckets, which gives a
+    relative standard deviation of about 0.8 per cent. Sketches are single binary values, so a table with many
+    columns still needs few aggregation buffers.
     """
-    return missing_values(df, table_name, approx_distinct=lambda c: F.approx_count_distinct(c, rsd)).drop("data_type")
+    def estimate(c: Column) -> Column:
+        # Hashed first: the sketch itself would skip empty text.
+        sketch = F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), log_buckets)
+        return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint")
+
+    return missing_values(df, table_name, approx_distinct=estimate).drop("data_type")
 
 
 def numeric_summary(df: DataFrame, table_name: str) -> DataFrame:

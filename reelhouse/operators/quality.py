@@ -6,10 +6,11 @@ true; a predicate that evaluates to NULL fails, as it would in ``WHERE``.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -51,3 +52,30 @@ def rule_counts(df: DataFrame, rules: Sequence[Rule], table_name: str) -> DataFr
         F.col("r.passed").cast("bigint").alias("passed"),
         (F.col("_rows") - F.col("r.passed")).cast("bigint").alias("failed"),
     )
+
+
+class RuleLog:
+    """Counts how rules judge the rows of each load, in the very run that drops them.
+
+    The counts are observed while the kept rows are written, so nothing is read twice. Call :meth:`counts` after the
+    write.
+    """
+
+    def __init__(self, table_name: str, rules: Sequence[Rule], loads: Sequence[dt.datetime]):
+        self.table_name, self.rules, self.loads = table_name, rules, loads
+        self._observation = Observation(f"rules_{table_name}")
+
+    def drop_invalid(self, df: DataFrame, load: str = "load_dt") -> DataFrame:
+        """:func:`drop_invalid`, with every row counted before it is judged; ``load`` names the column of its load."""
+        counts = []
+        for k, time in enumerate(self.loads):
+            own = F.col(load) == F.lit(time)
+            counts.append(F.count_if(own).alias(f"rows_{k}"))
+            counts += [F.count_if(own & rule.column()).alias(f"passed_{k}_{i}") for i, rule in enumerate(self.rules)]
+        return drop_invalid(df.observe(self._observation, *counts), self.rules)
+
+    def counts(self) -> list[tuple[dt.datetime, str, str, int, int]]:
+        """(load, rule, table_name, passed, failed) for every load and rule."""
+        seen = self._observation.get
+        return [(time, rule.name, self.table_name, seen[f"passed_{k}_{i}"], seen[f"rows_{k}"] - seen[f"passed_{k}_{i}"])
+                for k, time in enumerate(self.loads) for i, rule in enumerate(self.rules)]

@@ -88,10 +88,11 @@ def region_dimension_from_pages(spark: SparkSession, pages: DataFrame, load_dt:
 
     The extracted list is landed as a delimited file and then follows the
     same bronze, silver and dimension steps as the published list; empty
-    fields read back as NULL.
+    fields count as NULL.
     """
     land_country_codes(newest_page_codes(pages).withColumn("page_id", F.lit(0)), landing_path)
     bronze = read_list(spark, landing_path, load_dt)
+    bronze = bronze.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in ("code", "country")})
     cleaned = silver.clean("silver_country_codes", silver.country_codes(bronze))
     staged = gold.region_staging(cleaned, load_dt)
     return fold(gold.DIM_REGION, None, staged).select(*gold.DIM_REGION.public_columns)

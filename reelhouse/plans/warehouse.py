@@ -19,14 +19,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions.columns import inferred_types
 from reelhouse.operators.changes import change_feed
+from reelhouse.operators.loads import changes_per_load, load_images, state_after
 from reelhouse.operators.profile import missing_values
+from reelhouse.operators.quality import RuleLog
 from reelhouse.operators.upsert import KeyedTarget, UpsertResult, public_view, upsert
 from reelhouse.plans import gold, silver
 from reelhouse.session import scratch_path
 from reelhouse.sources import fs
 from reelhouse.sources.landing import INPUTS, Landing
 from reelhouse.sources.snapshots import SnapshotStore
+from reelhouse.sources.tsv import AUDIT_COLUMNS
 
 def _run_all(jobs: dict[str, Callable[[], int]]) -> dict[str, int]:
     """Run independent table writes concurrently; Spark schedules their jobs side by side.
@@ -40,7 +44,7 @@ def _run_all(jobs: dict[str, Callable[[], int]]) -> dict[str, int]:
         return {name: future.result() for name, future in futures.items()}
 
 
-def _run_graph(steps: dict[str, tuple[tuple[str, ...], Callable[[], int]]]) -> dict[str, int]:
+def run_graph(steps: dict[str, tuple[tuple[str, ...], Callable[[], object]]]) -> dict[str, object]:
     """Run table writes concurrently, each after the writes it depends on.
 
     ``steps`` must list every table after the tables it reads. Each job
@@ -52,7 +56,7 @@ def _run_graph(steps: dict[str, tuple[tuple[str, ...], Callable[[], int]]]) -> d
         for name, (deps, job) in steps.items():
             waits = [futures[d] for d in deps]
 
-            def run(job=job, waits=waits) -> int:
+            def run(job=job, waits=waits) -> object:
                 for w in waits:
                     w.result()
                 return job()
@@ -65,6 +69,10 @@ BRONZE = tuple(f"bronze_{name}" for name in INPUTS)
 SILVER = tuple(silver.RULES)
 GOLD = tuple(t.name for t in gold.DIMENSIONS + gold.FACTS)
 
+#: How each named rule judged the rows of every load.
+RULE_LOG = "rule_log"
+RULE_LOG_SCHEMA = "load_dt timestamp, rule string, table_name string, passed bigint, failed bigint"
+
 DEFAULT_FIRST_LOAD = dt.datetime(2026, 4, 30, tzinfo=dt.timezone.utc)
 
 
@@ -76,6 +84,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.store = SnapshotStore(spark, self.root)
         self._named = False
+        self._judged: list[tuple] = []
 
     # ---- reading -------------------------------------------------------------
 
@@ -129,26 +138,83 @@ class Warehouse:
         known_max = self.store.meta(target.name).get("max_id") if self.exists(target.name) else None
         result: UpsertResult = upsert(target, self.state(target.name), changes, max_id=known_max)
         try:
-            metrics = [F.count(F.lit(1)).alias("rows")]
-            if target.id_col:
-                metrics.append(F.max(target.id_col).alias("max_id"))
-            observation = Observation(f"rows_{target.name}")
-            path = self.store.write(target.name, result.table.observe(observation, *metrics))
-            seen = observation.get
-            meta = {"rows": int(seen["rows"])}
-            if target.id_col:
-                meta["max_id"] = int(seen["max_id"] or 0)
-            self.store.put_meta(path, meta)
-            self._show(target.name)
-            return meta["rows"]
+            return self._write_keyed(target, result.table)
         finally:
             result.release()
 
+    def _write_keyed(self, target: KeyedTarget, table: DataFrame) -> int:
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if target.id_col:
+            metrics.append(F.max(target.id_col).alias("max_id"))
+        observation = Observation(f"rows_{target.name}")
+        path = self.store.write(target.name, table.observe(observation, *metrics))
+        seen = observation.get
+        meta = {"rows": int(seen["rows"])}
+        if target.id_col:
+            meta["max_id"] = int(seen["max_id"] or 0)
+        self.store.put_meta(path, meta)
+        self._show(target.name)
+        return meta["rows"]
+
+    def write_clean(self, name: str, rows: DataFrame, loads: list[dt.datetime], to: str | None = None
+                    ) -> tuple[int, list[tuple]]:
+        """Write the rows of silver table ``name`` that pass its rules; returns their number and the rules' counts.
+
+        ``to`` names the table to write, if it is not the silver table itself.
+        """
+        log = RuleLog(name, silver.RULES[name], loads)
+        written = self._write(to or name, log.drop_invalid(rows))
+        return written, log.counts()
+
+    def _clean(self, name: str, rows: DataFrame, load_dt: dt.datetime | None) -> int:
+        """Write silver table ``name``; its rule counts wait for the end of the run, which writes the log once."""
+        if load_dt is None:
+            return self._write(name, silver.clean(name, rows))
+        written, counts = self.write_clean(name, rows, [load_dt])
+        self._judged += counts
+        return written
+
+    def log_rules(self, counts: list[tuple]) -> None:
+        """Add counts to the rule log; a load that is logged again replaces its earlier counts."""
+        new = self.spark.createDataFrame(counts, RULE_LOG_SCHEMA)
+        known = self.store.read(RULE_LOG)
+        if known is not None:
+            new = known.join(F.broadcast(new.select("load_dt", "rule")), ["load_dt", "rule"], "left_anti").unionByName(new)
+        self.store.write(RULE_LOG, new.coalesce(1))
+
+    def fold_loads(self, target: KeyedTarget, changes: DataFrame) -> dict[dt.datetime, tuple[int, int]]:
+        """Fold several loads into ``target`` at once; returns the keys that each load inserted and updated.
+
+        The images of the changed keys are kept as table ``<target>_changes``.
+        """
+        state, known = self.state(target.name), self.store.meta(target.name)
+        self.store.write(f"{target.name}_changes", load_images(target, state, changes))
+        images = self.store.read(f"{target.name}_changes")
+        self._write_keyed(target, state_after(target, state, images, known.get("max_id", 0)))
+        # One row per load.
+        return {r["image_load"]: (r["inserted"], r["updated"]) for r in changes_per_load(images).collect()}
+
     def load_bronze_table(self, landing: Landing, name: str, load_dt: dt.datetime) -> DataFrame:
         """Land one input as ``bronze_<name>`` and return the written table."""
         self._write(f"bronze_{name}", landing.bronze(name, load_dt))
         return self.table(f"bronze_{name}")
 
+    def load_typed_table(self, landing: Landing, name: str, load_dt: dt.datetime) -> DataFrame:
+        """Land one input as ``typed_<name>``, each column with the type that its whole content fits; returns the table.
+
+        Finding the types takes a pass of its own over the input.
+        """
+        texts = landing.bronze(name, load_dt)
+        types = inferred_types(texts, [c for c in texts.columns if c not in AUDIT_COLUMNS])
+        self._write(f"typed_{name}", texts.withColumns({c: F.col(f"`{c}`").cast(t) for c, t in types.items()}))
+        return self.table(f"typed_{name}")
+
+    def load_typed(self, landing: Landing, load_dt: dt.datetime) -> DataFrame:
+        """Land all inputs with inferred types; lists each column with its type, rows and missing values."""
+        landed = run_graph({n: ((), lambda n=n: self.load_typed_table(landing, n, load_dt)) for n in INPUTS})
+        return reduce(DataFrame.unionByName, [
+            missing_values(table.drop(*AUDIT_COLUMNS), name) for name, table in landed.items()])
+
     def _steps(self, landing: Landing, load_dt: dt.datetime) -> dict[str, tuple[tuple[str, ...], Callable[[], int]]]:
         """Every table of a refresh: the tables it reads, and the job that writes it."""
         steps: dict[str, tuple[tuple[str, ...], Callable[[], int]]] = {}
@@ -157,8 +223,8 @@ class Warehouse:
         for t in SILVER:
             inputs = silver.INPUTS_OF[t]
             steps[t] = (tuple(f"bronze_{n}" for n in inputs),
-                        lambda t=t, inputs=inputs: self._write(
-                            t, silver.clean(t, silver.build(t, {n: self.table(f"bronze_{n}") for n in inputs}))))
+                        lambda t=t, inputs=inputs: self._clean(
+                            t, silver.build(t, {n: self.table(f"bronze_{n}") for n in inputs}), load_dt))
         steps["dim_region"] = (("silver_country_codes",), lambda: self.upsert_table(
             gold.DIM_REGION, gold.region_staging(self.table("silver_country_codes"), load_dt)))
         steps["dim_language"] = (("silver_language_codes",), lambda: self.upsert_table(
@@ -186,8 +252,16 @@ class Warehouse:
             if name in wanted and not self.exists(name):
                 missing.append(name)
                 wanted.update(steps[name][0])
-        return _run_graph({name: (tuple(d for d in steps[name][0] if d in missing), steps[name][1])
-                           for name in reversed(missing)})
+        return self._run({name: (tuple(d for d in steps[name][0] if d in missing), steps[name][1])
+                          for name in reversed(missing)})
+
+    def _run(self, steps: dict[str, tuple[tuple[str, ...], Callable[[], int]]]) -> dict[str, int]:
+        """Run table writes in order of their inputs, and log how the rules judged the rows."""
+        self._judged = []
+        counts = run_graph(steps)
+        if self._judged:
+            self.log_rules(self._judged)
+        return counts
 
     def _run_layer(self, landing: Landing | None, load_dt: dt.datetime | None, names: tuple[str, ...]) -> dict[str, int]:
         steps = self._steps(landing, load_dt)
@@ -212,7 +286,7 @@ class Warehouse:
         independent branches (codes, people, titles, credits) overlap; a fact
         always waits for the dimensions whose ids it stores.
         """
-        counts = _run_graph(self._steps(landing, load_dt))
+        counts = self._run(self._steps(landing, load_dt))
         layer = {**{t: "bronze" for t in BRONZE}, **{t: "silver" for t in SILVER}, **{t: "gold" for t in GOLD}}
         rows = [(layer[t], t, counts[t]) for t in BRONZE + SILVER + GOLD]
         return self.spark.createDataFrame(rows, "layer string, table_name string, rows bigint")
