@@ -1,12 +1,14 @@
 """Near-duplicate join: texts whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-Candidates come from banded MinHash. Every text has one path of hashes in each of several trees; texts
-that share a whole path may be alike. The lengths of the paths are fixed beforehand, so that a pair at
-the threshold is found with the target recall. Candidates are then verified exactly on their whole texts.
+Candidates come from a MinHash LSH forest. Every text has a path of hashes in each of several trees, and texts
+that begin with the same hashes stand together. The search starts with whole paths and compares the texts that share
+one. The similarities found say how many links such long paths are likely to have missed; while that is too many,
+the paths are shortened by a hash and the texts that meet only now are compared. A corpus of close copies is settled
+with long paths, which few unlike texts share; one with many links near the threshold gets shorter ones.
 
-Equal texts are searched as one, and only counted. Large groups of near copies are cut into blocks, and
-pairs of blocks are compared in tasks of bounded size that send on counts and a spanning set of links,
-never pairs. Comparing n texts that are all candidates of each other still takes n^2 comparisons.
+Only texts that share a node are ever compared, exactly and on their whole sets of shingles. Nodes with the same
+texts count as one. Equal texts are searched as one, and only counted. Large nodes are cut into blocks, and pairs of
+blocks are compared in tasks of bounded size that send on counts and a spanning set of links, never pairs.
 
 A null text resembles nothing. Texts without words resemble equal texts alone. Repeated rows are
 copies of each other. An empty table gives an empty result.
@@ -15,6 +17,7 @@ copies of each other. An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -28,9 +31,11 @@ from reelhouse.llm.scratch import stored
 from reelhouse.llm.shingles import shingle_hashes
 
 MIN_SIMILARITY = 0.8
-TARGET_RECALL = 0.997
+#: Share of all links that the search has to find, by its own estimate.
+TARGET_RECALL = 0.99
 TREES = 32
-FULL_DEPTH = 10
+#: Hashes in a whole path; a link at exactly the smallest similarity is found with these alone in 99 of 100 cases.
+FULL_DEPTH = 9
 
 #: Texts, and characters of texts, that meet in one half of a comparison at most.
 BLOCK_TEXTS = 400
@@ -47,14 +52,9 @@ def text_key_of(text: Column) -> Column:
     return F.xxhash64(text, F.length(text))
 
 
-def path_depths(similarity: float, recall: float, trees: int = TREES, depth: int = FULL_DEPTH) -> list[int]:
-    """How much of each tree's path must match, so that pairs of this similarity are found with this recall."""
-    depths = [depth] * trees
-    turn = 0
-    while 1 - np.prod([1 - similarity ** d for d in depths]) < recall and max(depths) > 1:
-        depths[turn % trees] = max(depths[turn % trees] - 1, 1)
-        turn += 1
-    return depths
+def chance_to_meet(similarity: float | np.ndarray, depth: int, trees: int) -> float | np.ndarray:
+    """How likely two texts are to share a path of this length in some tree."""
+    return 1 - (1 - similarity ** depth) ** trees
 
 
 def _slices(column: pa.Array, most: int = _SLICE_CHARS) -> Iterator[tuple[int, int]]:
@@ -69,13 +69,13 @@ def _slices(column: pa.Array, most: int = _SLICE_CHARS) -> Iterator[tuple[int, i
         yield start, len(column)
 
 
-def forest_nodes(texts: DataFrame, depths: list[int]) -> DataFrame:
-    """``text_key`` and ``nodes``: for each tree, the node at which the text's shortened path ends."""
-    functions = len(depths) * max(depths)
+def forest_nodes(texts: DataFrame, depth: int, trees: int = TREES) -> DataFrame:
+    """``text_key`` and ``nodes``: for each tree, the node that the first ``depth`` hashes of the text's path lead to."""
+    functions = trees * FULL_DEPTH
     random = np.random.default_rng(20)
     factors = random.integers(0, 1 << 32, functions, np.uint32) | np.uint32(1)
     path_factors = random.integers(0, 1 << 63, functions, np.uint64) | np.uint64(1)
-    used = np.array([k < d for d in depths for k in range(max(depths))])
+    used = np.tile(np.arange(FULL_DEPTH) < depth, trees)
     schema = pa.schema([("text_key", pa.int64()), ("nodes", pa.list_(pa.int64()))])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,22 +94,18 @@ def forest_nodes(texts: DataFrame, depths: list[int]) -> DataFrame:
                     np.minimum.reduceat(hashed, first, out=smallest[k])
                 steps = (smallest.astype(np.uint64) + np.uint64(1)) * path_factors[:, None]
                 steps = (steps ^ (steps >> np.uint64(29))) * path_factors[::-1, None] * used[:, None]
-                nodes = steps.reshape(len(depths), max(depths), -1).sum(axis=1, dtype=np.uint64)
+                nodes = steps.reshape(trees, FULL_DEPTH, -1).sum(axis=1, dtype=np.uint64)
                 nodes ^= nodes >> np.uint64(32)
                 keys = part.column(0).take(pa.array(owner[first]))
                 values = pa.array(nodes.T.reshape(-1).view(np.int64))
-                offsets = pa.array(np.arange(len(first) + 1, dtype=np.int32) * len(depths))
+                offsets = pa.array(np.arange(len(first) + 1, dtype=np.int32) * trees)
                 yield pa.record_batch([keys, pa.ListArray.from_arrays(offsets, values)], schema=schema)
 
     return texts.mapInArrow(sketch, "text_key bigint, nodes array<bigint>")
 
 
-def _compare(keys: np.ndarray, copies: np.ndarray, halves: np.ndarray, texts: list[str],
-             min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, the documents it is linked to and the smallest key among the texts it is connected with.
-
-    ``halves`` says which half a text belongs to; with two halves, only pairs across them are new.
-    """
+def _similarities(texts: list[str]) -> np.ndarray:
+    """The Jaccard similarity of every two texts; 0 where they share nothing."""
     hashes, owner = shingle_hashes(texts)
     order = np.lexsort((owner, hashes))
     hashes, owner = hashes[order], owner[order]
@@ -127,53 +123,96 @@ def _compare(keys: np.ndarray, copies: np.ndarray, halves: np.ndarray, texts: li
         has = np.zeros((len(texts), min(_COLUMNS, int(column[-1]) + 1 - low)), np.float32)
         has[owner[a:b], column[a:b] - low] = 1
         common += has @ has.T
-    linked = common >= min_similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-3
-    linked &= common > 0
-    np.fill_diagonal(linked, False)
-    if halves.any() and not halves.all():
-        linked &= halves[:, None] != halves[None, :]
+    return common.astype(np.float64) / np.maximum(sizes[:, None] + sizes[None, :] - common, 1)
+
+
+def _met_before(nodes: np.ndarray, tree: int, earlier: np.ndarray) -> np.ndarray:
+    """Pairs that share a node of a tree before ``tree``, or one of the longer paths of the search before."""
+    met = np.zeros((len(nodes), len(nodes)), bool)
+    for column in [*nodes.T[:tree], *earlier.T]:
+        met |= (column[:, None] == column[None, :]) & (column != 0)
+    return met
+
+
+def _lowest_reached(keys: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For each text, the smallest key among the texts that it is connected with."""
     lowest = keys.copy()
     while True:
         reached = np.minimum(lowest, np.where(linked, lowest[None, :], np.iinfo(np.int64).max).min(axis=1))
         if (reached == lowest).all():
-            return linked @ copies, lowest
+            return lowest
         lowest = reached
 
 
-def verified_links(members: DataFrame, min_similarity: float) -> DataFrame:
-    """Links among the texts of each group, compared exactly.
+def _by_tree(cells: list[list[dict]], trees: int) -> np.ndarray:
+    """For each text, its node in every tree; 0 where it is alone."""
+    nodes = np.zeros((len(cells), trees), np.int64)
+    for row, found in enumerate(cells):
+        for cell in found:
+            nodes[row, cell["tree"]] = cell["node"]
+    return nodes
+
 
-    ``members`` holds ``root``, ``blocks`` (of its group), ``text_key``, ``copies`` and ``text``. The result
-    holds, per text and comparison, ``links`` and ``other``, a text that it is connected with.
+def verified_links(members: DataFrame, depth: int, min_similarity: float, trees: int = TREES) -> DataFrame:
+    """Links among the texts of each node, compared exactly.
+
+    ``members`` holds ``text_key``, ``copies``, ``text``, ``cells`` (the nodes that the text shares with others, with the
+    number of blocks in each) and ``earlier`` (its nodes in the search before). The result holds, per text and
+    comparison, ``links``, ``likely`` (how many such links there are if as many were missed as paths of this depth
+    miss) and ``other``, a text that it is connected with.
     """
-    own = F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int")
-    halves = members.withColumn("own", own).withColumn(
-        "meets", F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int")))).select(
-        "root", F.least("own", "meets").alias("i"), F.greatest("own", "meets").alias("j"),
-        (F.col("own") > F.col("meets")).alias("second"), "text_key", "copies", "text")
-    dealt = halves.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j")
-    schema = pa.schema([("text_key", pa.int64()), ("other", pa.int64()), ("links", pa.int64())])
+    own = F.pmod(F.xxhash64("text_key", "cell.tree"), F.col("cell.blocks")).cast("int")
+    halves = members.withColumn("cell", F.explode("cells")).withColumn("own", own).withColumn(
+        "meets", F.explode(F.sequence(F.lit(0), (F.col("cell.blocks") - 1).cast("int")))).select(
+        "cell.tree", "cell.node", F.least("own", "meets").alias("i"), F.greatest("own", "meets").alias("j"),
+        (F.col("own") > F.col("meets")).alias("second"), "text_key", "copies", "cells", "earlier", "text")
+    dealt = halves.repartition("tree", "node", "i", "j").sortWithinPartitions("tree", "node", "i", "j")
+    schema = pa.schema([("text_key", pa.int64()), ("other", pa.int64()), ("links", pa.int64()), ("likely", pa.float64())])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for start, end in _slices(batch.column(6))
+        rows = (row for batch in batches for start, end in _slices(batch.column("text"))
                 for row in zip(*[c.to_pylist() for c in batch.slice(start, end - start).columns]))
-        found: list[np.ndarray] = []
-        for (_, i, j), group in groupby(rows, key=lambda r: r[:3]):
+        for (tree, _, i, j), group in groupby(rows, key=lambda r: r[:4]):
             # A row that occurs twice in the input is one text here.
-            once = {r[4]: r for r in group}
-            second, keys, copies, texts = zip(*[r[3:] for r in once.values()])
+            once = {r[5]: r for r in group}
+            second, keys, copies, cells, earlier, texts = zip(*[r[4:] for r in once.values()])
             if i < j and len(set(second)) == 1:
                 continue  # The other block is empty; links inside this one are counted where it meets itself.
-            keys = np.array(keys, np.int64)
-            links, other = _compare(keys, np.array(copies, np.int64), np.array(second), list(texts), min_similarity)
-            found.append(np.stack([keys, other, links.astype(np.int64)])[:, links > 0])
-            if len(found) >= 1000:
-                yield pa.record_batch([pa.array(c) for c in np.concatenate(found, axis=1)], schema=schema)
-                found = []
-        if found:
-            yield pa.record_batch([pa.array(c) for c in np.concatenate(found, axis=1)], schema=schema)
-
-    return dealt.mapInArrow(compare, "text_key bigint, other bigint, links bigint")
+            similar = _similarities(list(texts))
+            linked = similar >= min_similarity - 1e-9
+            np.fill_diagonal(linked, False)
+            if i < j:
+                second = np.array(second)
+                linked &= second[:, None] != second[None, :]
+            if linked.any():
+                before = np.array([e or [0] * trees for e in earlier], np.int64)
+                linked &= ~_met_before(_by_tree(cells, trees), tree, before)
+            links = linked @ np.array(copies, np.int64)
+            some = np.flatnonzero(links)
+            if len(some):
+                chance = chance_to_meet(np.maximum(similar, 0.1), depth, trees)
+                likely = np.where(linked, 1 / chance, 0) @ np.array(copies, float)
+                keys = np.array(keys, np.int64)
+                yield pa.record_batch([pa.array(c[some]) for c in (keys, _lowest_reached(keys, linked), links, likely)],
+                                      schema=schema)
+
+    return dealt.mapInArrow(compare, "text_key bigint, other bigint, links bigint, likely double")
+
+
+def candidates(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Texts that share a node with another: ``text_key``, ``first_id``, ``copies`` and the ``cells`` where they meet."""
+    cell = ["tree", "node"]
+    met = nodes.select("text_key", F.posexplode("nodes").alias(*cell))
+    shared = met.groupBy(*cell).agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
+    members = met.join(shared, cell).select(*cell, "text_key").distinct().join(texts, "text_key")
+    sizes = members.groupBy(*cell).agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("text_key")).alias("x"),
+        F.bit_xor(F.xxhash64("text_key", F.lit(1))).alias("y"), F.sum("chars").alias("chars"))
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_TEXTS), F.ceil(F.col("chars") / BLOCK_CHARS)).cast("int")
+    # Texts that meet in several trees, and there only each other, need one comparison.
+    kept = sizes.groupBy("n", "x", "y").agg(F.min(F.struct(*cell, blocks.alias("blocks"))).alias("cell")).select("cell.*")
+    return members.join(kept, cell).groupBy("text_key", "first_id", "copies").agg(
+        F.collect_list(F.struct(*cell, "blocks")).alias("cells"))  # one a tree at most
 
 
 def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -198,7 +237,7 @@ def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
-                           target_recall: float = TARGET_RECALL) -> DataFrame:
+                           target_recall: float = TARGET_RECALL, trees: int = TREES) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) with its class of near duplicates.
 
     * ``class_id``: the smallest ``doc_id`` in the class; links connect a class, also over several steps
@@ -211,16 +250,23 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     texts = ids.where("not no_text").groupBy("text_key").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("chars").alias("chars"))
     sketched = docs.where(F.col("text").isNotNull()).select(text_key_of(F.col("text")).alias("text_key"), "text")
-    nodes = stored(forest_nodes(sketched, path_depths(min_similarity, target_recall)), "forest-nodes")
-    met = nodes.select("text_key", F.explode("nodes").alias("node"))
-    shared = met.groupBy("node").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
-    candidates = components(met.join(shared, "node").select(F.col("text_key").alias("a"), F.col("low").alias("b")))
-
-    grouped = candidates.withColumnRenamed("node", "text_key").join(texts, "text_key")
-    sizes = grouped.groupBy("root").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("chars") / BLOCK_CHARS)).alias("blocks"))
-    members = stored(grouped.join(sizes, "root").select("root", "blocks", "text_key", "first_id", "copies"), "candidate-texts")
-    links = stored(verified_links(_texts_of(docs, members), min_similarity), "verified-links")
+    found, earlier = [], None
+    for depth in range(FULL_DEPTH, 0, -1):
+        nodes = stored(forest_nodes(sketched, depth, trees), "forest-nodes")
+        members = stored(candidates(nodes, texts), "candidate-texts")
+        before = F.lit(None).cast("array<bigint>").alias("earlier")
+        if earlier is not None:
+            before = earlier.groupBy("text_key").agg(F.first("nodes").alias("earlier"))
+            members = members.join(before, "text_key", "left")
+        else:
+            members = members.select("*", before)
+        found.append(stored(verified_links(_texts_of(docs, members), depth, min_similarity, trees), "verified-links"))
+        links = reduce(DataFrame.unionByName, found)
+        # Each text counts once, however many copies and links it has.
+        recall = links.groupBy("text_key").agg((F.sum("links") / F.sum("likely")).alias("r")).agg(F.avg("r")).first()[0]
+        if recall is None or recall >= target_recall:
+            break
+        earlier = nodes
     classes = components(links.select(F.col("text_key").alias("a"), F.col("other").alias("b")))
 
     per_text = (texts.join(links.groupBy("text_key").agg(F.sum("links").alias("links")), "text_key", "left")
@@ -240,12 +286,12 @@ def keep_one_per_class(docs: DataFrame) -> DataFrame:
 
     The row with the smallest id stays; of equal rows, any one. Null texts all stay. Ids may be null or repeated.
     """
-    key = text_key_of(F.col("text"))
     chosen = near_duplicate_classes(docs).where("text_key is not null").groupBy("root", "class_id").agg(
-        F.min(F.when(F.col("doc_id").eqNullSafe(F.col("class_id")), F.col("text_key"))).alias("_text_key"))
-    first = docs.withColumn("_key", key).join(
-        chosen, (F.col("_key") == F.col("_text_key")) & docs["doc_id"].eqNullSafe(F.col("class_id")), "left_semi")
-    return first.dropDuplicates(["_key"]).drop("_key").unionByName(docs.where(F.col("text").isNull()))
+        F.min(F.when(F.col("doc_id").eqNullSafe(F.col("class_id")), F.col("text_key"))).alias("chosen"))
+    # The whole row travels as one column, so that its names can't clash.
+    rows = docs.select(F.struct("*").alias("row")).withColumn("key", text_key_of(F.col("row.text")))
+    first = rows.join(chosen, (F.col("key") == F.col("chosen")) & F.col("row.doc_id").eqNullSafe(F.col("class_id")), "left_semi")
+    return first.dropDuplicates(["key"]).select("row.*").unionByName(docs.where(F.col("text").isNull()))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,10 +100,11 @@ def histogram_sort(df: DataFrame, key: Column, size: Column, shards: int = SHARD
     spark = df.sparkSession
     bounds = splitters(stored(df.select(key.alias("key"), size.cast("bigint").alias("size")), "shard-keys"),
                        shards, tolerance)
-    placed = df.withColumn("_key", key).drop("shard", "slot").withColumn(
-        "shard", shard_of(F.col("_key"), bounds).cast("int"))
+    # The whole row travels as one column, so that its names can't clash.
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in ("shard", "slot")])
+    placed = df.select(row.alias("row"), key.alias("key")).withColumn("shard", shard_of(F.col("key"), bounds).cast("int"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = placed.repartitionByRange(partitions, "shard", "_key").sortWithinPartitions("shard", "_key")
+    ordered = placed.repartitionByRange(partitions, "shard", "key").sortWithinPartitions("shard", "key")
     # Stored, since sampled range limits may differ if a lost partition is computed again.
     exchanged = stored(ordered.withColumns({
         "_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}), "shard-exchange")
@@ -113,7 +114,7 @@ def histogram_sort(df: DataFrame, key: Column, size: Column, shards: int = SHARD
     # One row per partition and shard inside it: at most partitions + shards rows.
     return (exchanged.join(F.broadcast(starts), ["shard", "_part"])
             .withColumn("slot", (F.col("_row") - F.col("_first") + F.col("_before")).cast("bigint"))
-            .drop("_key", "_part", "_row", "_first", "_before"))
+            .select("row.*", "shard", "slot"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,6 +69,60 @@ def test_a_bad_host_loses_its_good_documents_and_a_small_one_does_not(spark):
     assert kept == set(range(100, 500))
 
 
+def test_short_hashes_do_not_repeat_words(docs, texts, monkeypatch):
+    """In a very long text the packed hashes are short; here they are short in every text."""
+    monkeypatch.setattr(quality, "_WINDOWS", quality._WINDOWS.replace("4611686018427387904", "1048576"))
+    test_measures_match_brute_force(docs, texts)
+
+
+def test_a_host_with_one_document_is_not_judged_by_its_symbols(spark):
+    good, symbols = " ".join(f"x{k}" for k in range(80)), " ".join(f"x{k}#" for k in range(80))
+    rows = [(k, symbols if k % 10 == 0 else good, "en", f"host{k}", 0, 1) for k in range(300)]
+    rows += [(1000 + k, symbols, "en", "bad", 0, 1) for k in range(200)] + [(2000 + k, good, "en", "fine", 0, 1) for k in range(200)]
+    kept = {r["doc_id"] for r in quality.keep_good(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {*range(300), *range(2000, 2200)}
+
+
+def test_columns_may_have_the_names_used_inside(spark):
+    good = " ".join(f"x{k}" for k in range(80))
+    names = ["key", "host", "row", "class_id", "root", "text_key", "chosen", "_key", "_part", "part", "shard", "kept", "found"]
+    df = spark.createDataFrame([(k, good + f" {k} {k}" * k, "s", *range(len(names))) for k in range(3)],
+                               ["doc_id", "text", "source", *names])
+    items = spark.createDataFrame([(1, "nothing of this kind is in there")], "item_id bigint, text string")
+    for kept in (quality.keep_good(df), near_duplicates.keep_one_per_class(df), decontaminate.drop_contaminated(df, items)):
+        assert kept.columns == df.columns and kept.where("class_id = 3 and _key = 7").count() == kept.count() > 0
+    placed = sharding.histogram_sort(df, sharding.hex_key(F.col("doc_id")), F.lit(1), shards=2)
+    assert placed.columns == [c for c in df.columns if c != "shard"] + ["shard", "slot"]
+    assert placed.where("_part = 8").count() == 3
+
+
+def test_a_chain_of_slightly_similar_texts_stays_in_small_nodes(spark):
+    words = prose(random.Random(11), 30_000, 10_000).split()
+    rows = [(k, " ".join(words[50 * k:50 * k + 200])) for k in range(500)]  # neighbours share 3 words in 5
+    df = spark.createDataFrame(rows, "text_key bigint, text string")
+    texts = df.select("text_key", F.col("text_key").alias("first_id"), F.lit(1).alias("copies"), F.length("text").alias("chars"))
+    for depth in (near_duplicates.FULL_DEPTH, 4):
+        found = near_duplicates.candidates(near_duplicates.forest_nodes(df, depth), texts)
+        nodes = found.select(F.explode("cells").alias("c")).groupBy("c.tree", "c.node").count()
+        assert (nodes.agg(F.max("count")).first()[0] or 0) <= 6
+
+
+def test_paths_are_shortened_until_enough_links_are_found(spark):
+    """With few trees whole paths miss half of the links; their similarities give that away."""
+    rng, rows = random.Random(12), []
+    for k in range(150):
+        words = prose(rng, 200, 10_000).split()
+        rows.append((2 * k, " ".join(words)))
+        for at in (30, 90, 150):
+            words[at] = "edited"
+        rows.append((2 * k + 1, " ".join(words)))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for recall, least, most in ((0.0, 40, 110), (0.95, 138, 150)):
+        found = near_duplicates.near_duplicate_classes(df, target_recall=recall, trees=3).collect()
+        assert least <= sum(r["class_id"] != r["doc_id"] for r in found) <= most
+        assert max(r["n_links"] for r in found) == 1
+
+
 def test_near_duplicates_match_brute_force(docs, texts):
     def shingles(text):
         words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
