@@ -155,7 +155,7 @@ def test_tables_written_together_show_together(spark, scratch):
         assert reader.read("b") is None
     assert reader.read("a").count() == reader.read("b").count() == 3
     # Another object of the same run deletes them all when it drops the table.
-    assert reader.drop("a") and not list(Path(scratch, "a").glob("v=00000[134]"))
+    assert reader.drop("a") and len(list(Path(scratch, "a").glob("v=*"))) == 1  # what marks it as dropped
 
 
 def test_types_fit_every_value(spark):
