@@ -1,4 +1,8 @@
-"""WARC archives written from the table of pages, as input for the archive reader."""
+"""Web archives written from tables of pages: one record per page, long ones in segments, repeated payloads once.
+
+Null payloads are empty. Pages may share an id only if no two of them have equal long payloads; a page without an id
+gets a record whose id names none. An empty table gives archives without records.
+"""
 
 from __future__ import annotations
 

@@ -23,6 +23,8 @@ from reelhouse.llm.scratch import stored
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
+#: Documents are dropped only for items of this many words or more; shorter ones occur in clean text as well.
+MIN_ITEM_WORDS = 8
 
 _NO_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
@@ -95,9 +97,10 @@ def text_key_of(text: Column) -> Column:
     return F.xxhash64(text, F.length(text))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that contain no item, with all their columns; null texts stay."""
-    found = contained_items(docs, items).select("text_key").distinct()
+def drop_contaminated(docs: DataFrame, items: DataFrame, min_item_words: int = MIN_ITEM_WORDS) -> DataFrame:
+    """The rows of ``docs`` that contain no item of ``min_item_words`` or more, with all their columns; null texts stay."""
+    long_enough = items.where(F.size(_words(F.col("text"))) >= min_item_words)
+    found = contained_items(docs, long_enough).select("text_key").distinct()
     return docs.join(found, text_key_of(docs["text"]) == found["text_key"], "left_anti")
 
 

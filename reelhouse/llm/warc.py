@@ -6,9 +6,10 @@ origin and ordered by number, their total length is checked against what the las
 the chunked transfer framing of the HTTP message is taken off. Records in one piece are decoded
 where they are read; only segments are shuffled.
 
-A record that can't be decoded whole keeps a null payload and says why in ``problem``. Repeated
-segments with equal numbers count once. A folder without archives is an error of Spark's reader;
-an empty archive has no records.
+A record that can't be decoded whole keeps a null payload and says why in ``problem``: one that is cut off, states no
+length, or lacks a segment or chunk. Where an archive itself is damaged, one record without an id says so, and
+reading goes on at the next record that can be found. Repeated segments with equal numbers count once. A folder
+without archives is an error of Spark's reader; an empty archive has no records.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -42,21 +44,41 @@ class Undecodable(ValueError):
     """A record whose payload isn't whole."""
 
 
-def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (names in lower case) and block of each record of an archive, plain or gzipped."""
+def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
+    """Headers (names in lower case) and block of each record of an archive, plain or gzipped, and what is wrong with it.
+
+    Damage between records gives an entry without headers.
+    """
     stream = io.BytesIO(content)
     if content[:2] == b"\x1f\x8b":
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
-    while line := stream.readline():
-        if not line.strip():
-            continue
-        if not line.startswith(b"WARC/"):
-            raise ValueError(f"not the start of a WARC record: {line[:40]!r}")
-        headers: dict[str, str] = {}
-        while (line := stream.readline()).strip():
-            name, _, value = line.decode("utf-8", "replace").partition(":")
-            headers[name.strip().lower()] = value.strip()
-        yield headers, stream.read(int(headers["content-length"]))
+    lost = False  # looking for the start of a record after damage
+    try:
+        while line := stream.readline():
+            if not line.startswith(b"WARC/"):
+                if line.strip() and not lost:
+                    lost = True
+                    yield {}, b"", "bytes outside of records"
+                continue
+            lost = False
+            headers: dict[str, str] = {}
+            while (line := stream.readline()).strip():
+                name, _, value = line.decode("utf-8", "replace").partition(":")
+                headers[name.strip().lower()] = value.strip()
+            length = _number(headers, "content-length")
+            if length is None:
+                lost = True
+                yield headers, b"", "no length stated"
+                continue
+            block = stream.read(length)
+            yield headers, block, None if len(block) == length else f"cut off: {len(block)} of {length} bytes"
+    except (EOFError, OSError, zlib.error) as damage:
+        yield {}, b"", f"damaged compression: {damage}"
+
+
+def _number(headers: dict[str, str], name: str) -> int | None:
+    value = headers.get(name, "")
+    return int(value) if value.isascii() and value.isdigit() else None
 
 
 def join_segments(segments: list[tuple[int, bytes]], total_length: int | None) -> bytes:
@@ -71,7 +93,9 @@ def join_segments(segments: list[tuple[int, bytes]], total_length: int | None) -
 
 
 def http_payload(block: bytes) -> bytes:
-    """The body of an HTTP message without chunked transfer framing."""
+    """The body of an HTTP message without chunked transfer framing; a block of another protocol is all payload."""
+    if not block.startswith(b"HTTP/"):
+        return block
     head, end, body = block.partition(b"\r\n\r\n")
     if not end:
         raise Undecodable("no end of HTTP headers")
@@ -119,10 +143,10 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows():
         for batch in batches:
             for content in batch.column(0):
-                for headers, block in parse_records(content.as_py()):
-                    if "warc-segment-number" not in headers:
+                for headers, block, problem in parse_records(content.as_py()):
+                    if _number(headers, "warc-segment-number") is None:
                         facts = tuple(headers.get(h.lower()) for _, h in _FIELDS)
-                        yield _decoded(facts[1], facts, lambda b=block: b)
+                        yield (*facts, None, problem) if problem else _decoded(facts[1], facts, lambda b=block: b)
     return _batches(rows(), _DECODED)
 
 
@@ -130,12 +154,13 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows():
         for batch in batches:
             for content in batch.column(0):
-                for headers, block in parse_records(content.as_py()):
-                    if number := headers.get("warc-segment-number"):
+                # A segment that is cut off shows in the total length.
+                for headers, block, _ in parse_records(content.as_py()):
+                    number = _number(headers, "warc-segment-number")
+                    if number is not None:
                         facts = tuple(headers.get(h.lower()) for _, h in _FIELDS)
-                        total = headers.get("warc-segment-total-length")
-                        yield (*facts, headers.get("warc-segment-origin-id") or facts[0], int(number),
-                               int(total) if total else None, block)
+                        yield (*facts, headers.get("warc-segment-origin-id") or facts[0], number,
+                               _number(headers, "warc-segment-total-length"), block)
     return _batches(rows(), _RECORD)
 
 

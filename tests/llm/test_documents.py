@@ -198,8 +198,10 @@ def test_benchmark_items_are_found_inside_long_documents(spark, docs):
     pairs = decontaminate.contained_items(all_docs, table)
     ids = all_docs.select("doc_id", decontaminate.text_key_of(F.col("text")).alias("text_key")).join(pairs, "text_key")
     assert {(r["doc_id"], r["item_id"]) for r in ids.collect()} == {(1000, 0), (1001, 1), (1002, 2), (1003, 3), (1004, 2)}
-    kept = decontaminate.drop_contaminated(all_docs, table)
+    kept = decontaminate.drop_contaminated(all_docs, table, min_item_words=1)
     assert kept.columns == docs.columns and kept.count() == docs.count() + 1
+    # An item of three words is no reason to drop a document unless asked for.
+    assert decontaminate.drop_contaminated(all_docs, table).count() == docs.count() + 2
 
 
 def test_shards_are_near_equal_and_slots_gapless(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import os
 import random
 from array import array
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reelhouse.llm import chat, packing, token_counts, urls, warc
+from reelhouse.llm import archives, chat, packing, token_counts, urls, warc
 
 
 def _record(**headers):
@@ -44,6 +45,35 @@ def test_segments_are_reassembled_from_any_file(spark, scratch):
     assert found["<c>"]["problem"] == "segment missing" and found["<d>"]["problem"] == "broken chunk"
 
 
+def test_damaged_archives_are_reported_and_the_rest_is_read(spark, scratch):
+    """Made-up damage: a cut record, one without a length, stray bytes, a cut gzip file; and a record that isn't HTTP."""
+    good = _record(Type="response", Record_ID="<good>", block=b"HTTP/1.1 200 OK\r\n\r\nbody")
+    dns = _record(Type="response", Record_ID="<dns>", block=b"20260101 a.example. 300 IN A 10.0.0.1")
+    unsized = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <unsized>\r\n\r\nHTTP/1.1 200 OK\r\n\r\n"
+    cut = _record(Type="response", Record_ID="<cut>", block=b"HTTP/1.1 200 OK\r\n\r\n" + b"x" * 100)[:-60]
+    noise = random.Random(2).randbytes(5000)
+    files = {"1.warc": unsized + b"stray\nbytes\n" + dns + cut, "2.warc": b"stray\r\n" + good,
+             "3.warc.gz": gzip.compress(_record(Type="resource", Record_ID="<zipped>", block=noise))[:2000]}
+    for name, content in files.items():
+        with open(os.path.join(scratch, name), "wb") as file:
+            file.write(content)
+    found = {(r["record_id"], r["payload"] and bytes(r["payload"]), (r["problem"] or "").split(":")[0])
+             for r in warc.read_archives(spark, scratch).collect()}
+    assert found == {("<good>", b"body", ""), ("<dns>", b"20260101 a.example. 300 IN A 10.0.0.1", ""),
+                     ("<unsized>", None, "no length stated"), ("<cut>", None, "cut off"), (None, None, "bytes outside of records"),
+                     (None, None, "damaged compression")}
+
+
+def test_pages_written_with_revisits_read_back(spark, tmp_path):
+    pages = {1: "é" * 600, 2: "é" * 600, 3: "short", 4: "short", 5: None, 6: "\r\n\r\nWARC/1.1\r\n" * 9000, 9: "é" * 600}
+    spark.createDataFrame([(k, "http://a.example/", h) for k, h in pages.items()], "page_id bigint, url string, html string"
+                          ).write.parquet(str(tmp_path / "pages.parquet"))
+    found = {r["page_id"]: tuple(r)[1:] for r in archives.page_archive_round_trip(spark, str(tmp_path)).collect()}
+    raw = {k: (h or "").encode() for k, h in pages.items()}
+    assert found == {k: (len(b), hashlib.sha1(b).hexdigest(), *(("revisit", 9) if k in (1, 2) else ("response", None)))
+                     for k, b in raw.items()}
+
+
 def test_chats_read_back_exactly_whatever_they_quote(spark):
     rng = random.Random(1)
     # Made-up turns from signs that the template gives a meaning to.
