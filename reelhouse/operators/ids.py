@@ -2,8 +2,8 @@
 
 A global ``row_number()`` would run in one task, and
 ``monotonically_increasing_id()`` alone depends on partitioning. Instead the
-rows are range-partitioned by the key and sorted within each partition; the
-result is pinned with a reliable checkpoint (range bounds are sampled, so a
+rows are range-partitioned by the key, sorted within each partition and
+written once with their positions (range bounds are sampled, so a
 recomputation could cut differently). Each row's id is then the number of
 rows in earlier partitions plus its position within its own partition. Only
 one count per partition travels to the driver side of the plan.
@@ -13,11 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.session import checkpoint_root
+from reelhouse.session import scratch_path
 
 # The partition index occupies the bits above this in monotonically_increasing_id.
 _PARTITION_SHIFT = 33
@@ -33,23 +32,20 @@ def assign_ids(df: DataFrame, keys: Sequence[str], id_col: str, start: int = 0,
     """Number the rows of ``df`` ``start + 1, start + 2, ...`` in ascending key order.
 
     ``keys`` must be unique in ``df``. The returned frame holds every column
-    of ``df`` plus ``id_col``; it reads from a checkpoint, so it is cheap to
+    of ``df`` plus ``id_col``; it reads the written rows, so it is cheap to
     scan more than once.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = key_order(keys)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    # Cached first so that writing the checkpoint does not compute the input again.
-    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
-    pinned = ranged.checkpoint(eager=True)
-    ranged.unpersist()
-    tagged = pinned.withColumns({
-        "_id_part": F.spark_partition_id(),
-        "_id_pos": F.monotonically_increasing_id()
-        - F.shiftleft(F.spark_partition_id().cast("bigint"), _PARTITION_SHIFT),
+    part = F.spark_partition_id()
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumns({
+        "_id_part": part,
+        "_id_pos": F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), _PARTITION_SHIFT),
     })
+    path = scratch_path(spark, "numbered")
+    ranged.write.parquet(path)
+    tagged = spark.read.schema(ranged.schema).parquet(path)
     # One row per partition: a bounded, tiny table, safe to broadcast.
     counts = tagged.groupBy("_id_part").agg(F.count(F.lit(1)).alias("_id_n"))
     before = Window.orderBy("_id_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, ShortType, StringType
 
 from reelhouse.functions.columns import ANY_SPACE
+from reelhouse.session import scratch_path
 
 _NUMERIC = (IntegerType, LongType, ShortType, DoubleType, FloatType)
 
@@ -84,42 +85,64 @@ def approx_column_summary(df: DataFrame, table_name: str, log_buckets: int = 14)
     return missing_values(df, table_name, approx_distinct=estimate).drop("data_type")
 
 
-def numeric_summary(df: DataFrame, table_name: str) -> DataFrame:
-    """Range, mean, sample deviation, exact quartiles, population skewness and kurtosis, zeros, negatives.
+def exact_quantiles(df: DataFrame, columns: list[str], probabilities: list[float]) -> DataFrame:
+    """(column_name, quantiles): exact quantiles of each column by rank, linear between neighbouring values.
 
-    Quartiles use ``percentile`` (linear interpolation at rank p(n-1)); it
-    keeps one counter per distinct value, not per row.
+    Equal values are counted first and the counts dealt out by ranges of values. The range that holds a rank
+    follows from the total of each range, the value from running totals inside it, so no task holds all values
+    of a column.
     """
+    spark = df.sparkSession
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _q(c).cast("double").alias("value")) for c in columns])
+    counted = df.select(F.explode(pairs).alias("v")).select("v.*").where("value is not null").groupBy(
+        "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Written, since the limits of the ranges are sampled and may differ when computed again.
+    path = scratch_path(spark, "counted_values")
+    counted.repartitionByRange(parts, "column_name", "value").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    ranges = spark.read.parquet(path)
+    by_part = Window.partitionBy("column_name").orderBy("part")
+    # One row per column and range.
+    totals = ranges.groupBy("column_name", "part").agg(F.sum("n").alias("_in_part")).select(
+        "column_name", "part", (F.sum("_in_part").over(by_part) - F.col("_in_part")).alias("ahead"),
+        F.sum("_in_part").over(Window.partitionBy("column_name")).alias("all"))
+    inside = Window.partitionBy("column_name", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    placed = ranges.join(F.broadcast(totals), ["column_name", "part"]).withColumn(
+        "upto", F.col("ahead") + F.sum("n").over(inside))
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((position < F.col("upto")) & (position >= F.col("upto") - F.col("n")), F.col("value")))
+
+    ranks = [F.lit(p) * (F.col("all") - 1) for p in probabilities]
+    found = placed.groupBy("column_name").agg(F.max("all").alias("all"), *[
+        c for k, rank in enumerate(ranks) for c in (at(F.floor(rank)).alias(f"low{k}"), at(F.ceil(rank)).alias(f"high{k}"))])
+    return found.select("column_name", F.array(*[
+        F.when(F.col(f"low{k}") == F.col(f"high{k}"), F.col(f"low{k}")).otherwise(
+            F.col(f"low{k}") + (F.col(f"high{k}") - F.col(f"low{k}")) * (rank - F.floor(rank)))
+        for k, rank in enumerate(ranks)]).alias("quantiles"))
+
+
+def numeric_summary(df: DataFrame, table_name: str) -> DataFrame:
+    """Range, mean, sample deviation, exact quartiles, population skewness and kurtosis, zeros, negatives."""
     cols = numeric_columns(df)
     if not cols:
         return _empty_numeric(df)
     aggs = []
     for i, c in enumerate(cols):
         x = _q(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"), F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
-            F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-            F.var_pop(x).alias(f"m2_{i}"), F.skewness(x).alias(f"sk{i}"), F.kurtosis(x).alias(f"ku{i}"),
-            F.count_if(x == 0).alias(f"z{i}"), F.count_if(x < 0).alias(f"neg{i}"),
-        ]
-    wide = df.agg(*aggs)
-
-    def shape_defined(i: int) -> Column:
-        return F.col(f"m2_{i}").isNotNull() & (F.col(f"m2_{i}") != 0)
-
-    rows = F.array(*[F.struct(
-        F.lit(c).alias("column_name"),
-        F.col(f"n{i}").cast("bigint").alias("n"),
-        F.col(f"min{i}").alias("min"), F.col(f"max{i}").alias("max"), F.col(f"mean{i}").alias("mean"),
-        F.col(f"sd{i}").alias("stddev"),
-        F.col(f"q{i}")[0].alias("q1"), F.col(f"q{i}")[1].alias("median"), F.col(f"q{i}")[2].alias("q3"),
-        F.when(shape_defined(i), F.col(f"sk{i}")).alias("skewness"),
-        F.when(shape_defined(i), F.col(f"ku{i}")).alias("kurtosis"),
-        F.col(f"z{i}").cast("bigint").alias("zeros"), F.col(f"neg{i}").cast("bigint").alias("negatives"),
-    ) for i, c in enumerate(cols)])
-    return wide.select(F.lit(table_name).alias("table_name"), F.explode(rows).alias("s")).select(
-        "table_name", "s.*")
+        shape_defined = F.var_pop(x) != 0
+        aggs.append(F.struct(
+            F.lit(c).alias("column_name"), F.count(x).cast("bigint").alias("n"), F.min(x).alias("min"), F.max(x).alias("max"),
+            F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
+            F.when(shape_defined, F.skewness(x)).alias("skewness"), F.when(shape_defined, F.kurtosis(x)).alias("kurtosis"),
+            F.count_if(x == 0).cast("bigint").alias("zeros"), F.count_if(x < 0).cast("bigint").alias("negatives")).alias(f"c{i}"))
+    each = df.agg(*aggs).select(F.explode(F.array(*[f"c{i}" for i in range(len(cols))])).alias("c")).select("c.*")
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    # One row per column of the table on both sides.
+    return each.join(F.broadcast(quartiles), "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", "n", "min", "max", "mean", "stddev",
+        *[F.col("quantiles")[k].alias(name) for k, name in enumerate(("q1", "median", "q3"))],
+        "skewness", "kurtosis", "zeros", "negatives")
 
 
 def skewness(df: DataFrame, table_name: str) -> DataFrame:

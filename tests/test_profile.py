@@ -77,3 +77,15 @@ def test_skewness_and_estimates_agree_with_the_exact_summaries(df):
     counted = {r["column_name"]: (r["rows"], r["nulls"], r["distinct_values"]) for r in profile.column_summary(df, "t").collect()}
     assert {r["column_name"]: (r["rows"], r["nulls"], r["approx_distinct"])
             for r in profile.approx_column_summary(df, "t").collect()} == counted
+
+
+def test_quartiles_of_distinct_values_come_from_many_ranges(spark):
+    values = [(float(v * 7919 % 10007) - 5000, v % 3) for v in range(1001)]
+    df = spark.createDataFrame([*values, (None, None)], "x double, y int")
+    found = {r.column_name: r.quantiles for r in profile.exact_quantiles(df, ["x", "y"], [0.0, 0.25, 0.333, 1.0]).collect()}
+    for k, name in enumerate("xy"):
+        own = sorted(v[k] for v in values)
+        for p, got in zip([0.0, 0.25, 0.333, 1.0], found[name]):
+            low = int(p * 1000)
+            expected = own[low] + (own[min(low + 1, 1000)] - own[low]) * (p * 1000 - low)
+            assert abs(got - expected) < 1e-6
