@@ -188,7 +188,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     vocabulary = context.broadcast(Vocabulary(
         [bytes(r["word"]) for r in held], np.array([r["n"] for r in held], np.float64), np.log10(np.maximum(sums, 0.5))))
 
-    few = training.orderBy(F.xxhash64("doc_id", "text")).limit(FIRST_DOCUMENTS).coalesce(1)
+    # Chosen by hash alone, so that no more than these texts ever meet in one task.
+    chosen = training.select(F.xxhash64("doc_id", "text").alias("chosen")).orderBy("chosen").limit(FIRST_DOCUMENTS).distinct()
+    few = (training.withColumn("hash", F.xxhash64("doc_id", "text")).join(F.broadcast(chosen), F.col("hash") == F.col("chosen"))
+           .dropDuplicates(["hash"]).repartition(1).sortWithinPartitions("hash"))
     weights = averaged(_trained(few, vocabulary, recurrent.start_weights(), FIRST_PASSES))
     if weights is None:
         weights = recurrent.start_weights()
