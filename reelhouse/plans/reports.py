@@ -80,11 +80,12 @@ def credits_per_person(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_people_by_titles_of(fact_work: DataFrame, dim_person: DataFrame, k: int = 100) -> DataFrame:
-    per = fact_work.groupBy("person_id").agg(F.count_distinct("title_id").alias("titles"))
-    named = per.join(dim_person.select("person_id", "nconst", "primaryname"), "person_id")
+    """The ``k`` people with the most distinct titles; only these k rows meet the people for their names."""
+    per = fact_work.groupBy("person_id", "nconst").agg(F.count_distinct("title_id").alias("titles"))
     order = [F.desc("titles"), F.asc("nconst")]
-    top = named.orderBy(*order).limit(k)
-    return _ranked(top, order).select("rank", "nconst", "primaryname", "titles")
+    top = per.orderBy(*order).limit(k)
+    named = dim_person.select("person_id", "primaryname").join(F.broadcast(top), "person_id")
+    return _ranked(named, order).select("rank", "nconst", "primaryname", "titles")
 
 
 def top_people_by_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,7 +267,8 @@ def most_localised_titles_of(fact_release: DataFrame, dim_title: DataFrame, k: i
     order = [F.desc("releases"), F.asc("tconst")]
     top = per.orderBy(*order).limit(k)
     t = dim_title.select(F.col("tconst").alias("t_tconst"), "primary_title")
-    named = top.join(t, F.col("tconst") == F.col("t_tconst"), "left")
+    # Every release has its title, so the k rows can be sent to the titles.
+    named = t.join(F.broadcast(top), F.col("tconst") == F.col("t_tconst"))
     return _ranked(named, order).select("rank", "tconst", "primary_title", "releases", "regions")
 
 
