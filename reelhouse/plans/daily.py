@@ -35,7 +35,7 @@ FEEDS = ("title_updates", "title_ratings_updates", "title_principals_updates", "
          "code_lists_updates")
 
 #: Rows that wait for a title or a person, by the table that they will enter.
-_WAITING = {"dim_title": "waiting_ratings", "fact_regional_release": "waiting_releases", "fact_work": "waiting_credits"}
+WAITING = {"dim_title": "waiting_ratings", "fact_regional_release": "waiting_releases", "fact_work": "waiting_credits"}
 
 REPORT_SCHEMA = "load_dt timestamp, table_name string, rows bigint, inserted bigint, updated bigint"
 
@@ -46,23 +46,27 @@ def load_times(feeds: dict[str, DataFrame]) -> list[dt.datetime]:
     return [r["load_dt"] for r in times.distinct().orderBy("load_dt").collect()]
 
 
-def _ratings(landed: DataFrame) -> DataFrame:
+def rating_rows(landed: DataFrame) -> DataFrame:
     return landed.where("tconst is not null").select(
         "tconst", F.col("averagerating").cast("string").try_cast("double").alias("rating"),
         strict_int("numvotes").alias("num_votes"), *AUDIT_COLUMNS)
 
 
-def _releases(cleaned: DataFrame) -> DataFrame:
+def genre_rows(cleaned: DataFrame) -> DataFrame:
+    return cleaned.where("genres is not null").select("tconst", F.explode("genres").alias("genre"), *AUDIT_COLUMNS)
+
+
+def release_rows(cleaned: DataFrame) -> DataFrame:
     return cleaned.select("tconst", F.coalesce("region_code", F.lit("unk")).alias("region_id"),
                           F.coalesce("language_code", F.lit("unk")).alias("language_id"), "title", *AUDIT_COLUMNS)
 
 
-def _credits(cleaned: DataFrame) -> DataFrame:
+def credit_rows(cleaned: DataFrame) -> DataFrame:
     return cleaned.select("tconst", "nconst", "category", "job", F.col("characters").alias("character"), *AUDIT_COLUMNS)
 
 
-def clean_feeds(wh: Warehouse, feeds: dict[str, DataFrame], loads: list[dt.datetime]) -> dict[str, DataFrame]:
-    """The feeds' rows that pass the rules, by silver table, each written as ``<table>_feed``; the rules are logged."""
+def feed_rows(wh: Warehouse, feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The feeds' rows in the shape of the silver tables, before their rules; ratings have no such table."""
     landed = {name: landed_rows(feed) for name, feed in feeds.items()}
     built = {}
     if "title_updates" in landed:
@@ -79,6 +83,12 @@ def clean_feeds(wh: Warehouse, feeds: dict[str, DataFrame], loads: list[dt.datet
         lists = landed["code_lists_updates"]
         built["silver_country_codes"] = silver.country_codes(lists.where("code_list = 'country'"))
         built["silver_language_codes"] = silver.language_codes(lists.where("code_list = 'language'"))
+    return built
+
+
+def clean_feeds(wh: Warehouse, feeds: dict[str, DataFrame], loads: list[dt.datetime]) -> dict[str, DataFrame]:
+    """The feeds' rows that pass the rules, by silver table, each written as ``<table>_feed``; the rules are logged."""
+    built = feed_rows(wh, feeds)
     judged = run_graph({name: ((), lambda name=name, rows=rows: wh.write_clean(name, rows, loads, to=f"{name}_feed")[1])
                         for name, rows in built.items()})
     wh.log_rules([count for counts in judged.values() for count in counts])
@@ -100,7 +110,7 @@ def _with_dimension(wh: Warehouse, rows: DataFrame, name: str, key: str) -> Data
 
 def _enter(wh: Warehouse, target: KeyedTarget, rows: DataFrame, needs: dict[str, str]) -> DataFrame:
     """Rows whose dimensions have arrived, with their ids; the others are stored to wait for the next run."""
-    waiting = _WAITING.get(target.name)
+    waiting = WAITING.get(target.name)
     if waiting and wh.exists(waiting):
         rows = rows.unionByName(wh.table(waiting))
     columns = rows.columns
@@ -121,20 +131,20 @@ def first_load(wh: Warehouse, landing: Landing, load_dt: dt.datetime) -> DataFra
     with wh.store.together():
         written = {r["table_name"]: r["rows"] for r in wh.refresh(landing, load_dt).collect()}
         titles, people = (wh.table(t).select(k) for t, k in (("dim_title", "tconst"), ("dim_person", "nconst")))
-        wh.store.write(_WAITING["dim_title"], _ratings(wh.table("bronze_title_ratings")).join(titles, "tconst", "left_anti"))
-        wh.store.write(_WAITING["fact_regional_release"],
-                       _releases(wh.table("silver_regional_release")).join(titles, "tconst", "left_anti"))
+        wh.store.write(WAITING["dim_title"], rating_rows(wh.table("bronze_title_ratings")).join(titles, "tconst", "left_anti"))
+        wh.store.write(WAITING["fact_regional_release"],
+                       release_rows(wh.table("silver_regional_release")).join(titles, "tconst", "left_anti"))
         found = titles.withColumn("_title", F.lit(True)), people.withColumn("_person", F.lit(True))
-        credits = _credits(wh.table("silver_principals"))
+        credits = credit_rows(wh.table("silver_principals"))
         incomplete = credits.join(found[0], "tconst", "left").join(found[1], "nconst", "left").where(
             "_title is null or _person is null")
-        wh.store.write(_WAITING["fact_work"], incomplete.select(*credits.columns))
+        wh.store.write(WAITING["fact_work"], incomplete.select(*credits.columns))
     return wh.spark.createDataFrame([(load_dt, t, written[t], written[t], 0) for t in GOLD], REPORT_SCHEMA)
 
 
 def _title_changes(wh: Warehouse, titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Changes of titles and of their ratings; ratings without a title wait."""
-    waiting = wh.table(_WAITING["dim_title"])
+    waiting = wh.table(WAITING["dim_title"])
     known = wh.table("dim_title").select(F.col("tconst").alias("_key"), F.lit(None).cast("timestamp").alias("_since"))
     new = titles.groupBy(F.col("tconst").alias("_key")).agg(F.min("load_dt").alias("_since")).join(
         known.select("_key"), "_key", "left_anti")
@@ -142,7 +152,7 @@ def _title_changes(wh: Warehouse, titles: DataFrame, ratings: DataFrame) -> Data
                                               F.col("tconst") == F.col("_key"), "left")
     wh.store.write("dim_title_staged", rated)
     rated = wh.table("dim_title_staged")
-    wh.store.write(_WAITING["dim_title"], rated.where("_there is null").select(*waiting.columns))
+    wh.store.write(WAITING["dim_title"], rated.where("_there is null").select(*waiting.columns))
     entering = rated.where("_there").select("tconst", "rating", "num_votes", *AUDIT_COLUMNS,
                                             F.greatest("load_dt", "_since").alias("enters"))
     return gold.title_staging(titles).withColumn("enters", F.col("load_dt")).unionByName(entering, allowMissingColumns=True)
@@ -157,9 +167,9 @@ def apply_feeds(wh: Warehouse, feeds: dict[str, DataFrame]) -> DataFrame:
     before = {t: wh.store.meta(t)["rows"] for t in GOLD}
     with wh.store.together():
         clean = clean_feeds(wh, feeds, loads)
-        titles, ratings = clean["silver_titles_ratings"], _ratings(landed_rows(feeds["title_ratings_updates"]))
-        genres = titles.where("genres is not null").select("tconst", F.explode("genres").alias("genre"), *AUDIT_COLUMNS)
-        releases, credits = _releases(clean["silver_regional_release"]), _credits(clean["silver_principals"])
+        titles, ratings = clean["silver_titles_ratings"], rating_rows(landed_rows(feeds["title_ratings_updates"]))
+        genres = genre_rows(titles)
+        releases, credits = release_rows(clean["silver_regional_release"]), credit_rows(clean["silver_principals"])
 
         def dimension(target: KeyedTarget, changes: Callable[[], DataFrame]) -> Callable[[], dict]:
             return lambda: wh.fold_loads(target, changes())
@@ -187,12 +197,17 @@ def apply_feeds(wh: Warehouse, feeds: dict[str, DataFrame]) -> DataFrame:
     return wh.spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+def all_loads(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
+    """A new warehouse after a first load of ``folder`` and every later load of its feeds, with the report of all loads."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse_daily"))
+    report = first_load(wh, Landing(spark, folder), DEFAULT_FIRST_LOAD)
+    return wh, report.unionByName(apply_feeds(wh, {name: read_table(spark, folder, name) for name in FEEDS}))
+
+
 def refreshed_warehouse(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
-    """The warehouse after a first load of ``folder`` and every later load of its feeds, with the report of all loads."""
+    """What :func:`all_loads` gives, built once per process; its callers only read it."""
     def build() -> tuple[Warehouse, str]:
-        wh = Warehouse(spark, scratch_path(spark, "warehouse_daily"))
-        report = first_load(wh, Landing(spark, folder), DEFAULT_FIRST_LOAD)
-        report = report.unionByName(apply_feeds(wh, {name: read_table(spark, folder, name) for name in FEEDS}))
+        wh, report = all_loads(spark, folder)
         return wh, wh.store.write("load_report", report.coalesce(1))
 
     wh, path = built_once(spark, "daily_refresh", folder, build)

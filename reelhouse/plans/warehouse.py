@@ -138,11 +138,12 @@ class Warehouse:
         known_max = self.store.meta(target.name).get("max_id") if self.exists(target.name) else None
         result: UpsertResult = upsert(target, self.state(target.name), changes, max_id=known_max)
         try:
-            return self._write_keyed(target, result.table)
+            return self.write_keyed(target, result.table, known_max or 0)
         finally:
             result.release()
 
-    def _write_keyed(self, target: KeyedTarget, table: DataFrame) -> int:
+    def write_keyed(self, target: KeyedTarget, table: DataFrame, used_id: int = 0) -> int:
+        """Write the next version of a keyed table; ids up to ``used_id`` are never given out again."""
         metrics = [F.count(F.lit(1)).alias("rows")]
         if target.id_col:
             metrics.append(F.max(target.id_col).alias("max_id"))
@@ -151,7 +152,7 @@ class Warehouse:
         seen = observation.get
         meta = {"rows": int(seen["rows"])}
         if target.id_col:
-            meta["max_id"] = int(seen["max_id"] or 0)
+            meta["max_id"] = max(int(seen["max_id"] or 0), used_id)
         self.store.put_meta(path, meta)
         self._show(target.name)
         return meta["rows"]
@@ -190,7 +191,7 @@ class Warehouse:
         state, known = self.state(target.name), self.store.meta(target.name)
         self.store.write(f"{target.name}_changes", load_images(target, state, changes))
         images = self.store.read(f"{target.name}_changes")
-        self._write_keyed(target, state_after(target, state, images, known.get("max_id", 0)))
+        self.write_keyed(target, state_after(target, state, images, known.get("max_id", 0)), known.get("max_id", 0))
         # One row per load.
         return {r["image_load"]: (r["inserted"], r["updated"]) for r in changes_per_load(images).collect()}
 

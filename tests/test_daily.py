@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.columns import inferred_types
 from reelhouse.operators.upsert import KeyedTarget, changes_as_state
 from reelhouse.operators.loads import changes_per_load, load_images, state_after
-from reelhouse.plans import daily, gold, history
+from reelhouse.plans import daily, gold, history, withdrawal
 from reelhouse.plans.warehouse import RULE_LOG, Warehouse
 from reelhouse.sources.landing import Landing
 from reelhouse.sources.snapshots import SnapshotStore
@@ -107,6 +107,38 @@ def test_rows_wait_for_what_they_belong_to_however_loads_are_cut(spark, folder,
     assert log[30, "principals_nconst_nn"] == (4, 1) and log[2, "region_code_nn"][1] == 1
 
 
+def test_withdrawn_load_leaves_no_trace_until_it_is_loaded_again(spark, folder, scratch):
+    feeds = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in daily.FEEDS}
+
+    def values(wh):
+        ids = {"title_id", "person_id", *(t.id_col for t in gold.TARGETS.values())}
+        return {name: sorted(map(str, wh.table(name).select(*[c for c in t.columns if c not in ids]).collect()))
+                for name, t in gold.TARGETS.items()}
+
+    def loaded(name, kept):
+        wh = Warehouse(spark, f"{scratch}/{name}")
+        daily.first_load(wh, Landing(spark, folder), dt.datetime(2026, 4, 30, tzinfo=dt.timezone.utc))
+        daily.apply_feeds(wh, {feed: rows.where(kept) for feed, rows in feeds.items()})
+        return wh
+
+    wh = loaded("all", "true")
+    everything, people = values(wh), {r.nconst: r.person_id for r in wh.table("dim_person").collect()}
+    # Load 2 brought the title t3, and with it a release, two genres and a credit; load 1 brought the person n2.
+    report = {r.table_name: (r.removed, r.reverted) for r in withdrawal.withdraw_load(wh, feeds, dt.date(2026, 5, 2)).collect()}
+    assert report == {"dim_region": (0, 1), "dim_language": (0, 0), "dim_person": (0, 0), "dim_title": (1, 1), "fact_genre": (2, 0),
+                      "fact_regional_release": (1, 0), "fact_work": (1, 0)}
+    assert values(wh) == values(loaded("without", "day(load_dt) <> 2"))
+    again = withdrawal.withdraw_load(wh, feeds, dt.date(2026, 5, 2))
+    assert again.where("removed > 0 or reverted > 0 or rows_before <> rows_after").count() == 0
+
+    withdrawal.withdraw_load(wh, feeds, dt.date(2026, 5, 1))
+    assert wh.table("dim_person").where("nconst = 'n2'").count() == 0
+    daily.apply_feeds(wh, {feed: rows.where("day(load_dt) < 3") for feed, rows in feeds.items()})
+    assert values(wh) == everything
+    now = {r.nconst: r.person_id for r in wh.table("dim_person").collect()}
+    assert now.pop("n2") not in people.values() and now.items() <= people.items()  # ids are never used twice
+
+
 def test_reference_sql_agrees(spark, sf_small):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -119,7 +151,8 @@ def test_reference_sql_agrees(spark, sf_small):
 
     for query, sql in ((daily.warehouse_daily_refresh, daily.WAREHOUSE_DAILY_REFRESH_SQL),
                        (history.genre_stats_by_load, history.GENRE_STATS_BY_LOAD_SQL),
-                       (history.title_history, history.TITLE_HISTORY_SQL)):
+                       (history.title_history, history.TITLE_HISTORY_SQL),
+                       (withdrawal.withdraw_bad_load, withdrawal.WITHDRAW_BAD_LOAD_SQL)):
         assert rows(query(spark, sf_small).collect()) == rows(con.sql(sql).fetchall()), query.__name__
 
 
