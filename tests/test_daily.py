@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.columns import inferred_types
 from reelhouse.operators.upsert import KeyedTarget, changes_as_state
 from reelhouse.operators.loads import changes_per_load, load_images, state_after
-from reelhouse.plans import daily, gold, history, withdrawal
+from reelhouse.plans import daily, gold, history, quarantine, withdrawal
 from reelhouse.plans.warehouse import RULE_LOG, Warehouse
 from reelhouse.sources.landing import Landing
 from reelhouse.sources.snapshots import SnapshotStore
@@ -139,6 +139,28 @@ def test_withdrawn_load_leaves_no_trace_until_it_is_loaded_again(spark, folder,
     assert now.pop("n2") not in people.values() and now.items() <= people.items()  # ids are never used twice
 
 
+def test_dropped_rows_wait_in_quarantine(spark, folder, scratch):
+    dropped = quarantine.dropped_rows_quarantine(spark, folder)
+    titles = {(r.load_dt.day, r.line): (r.broken_rules, r.repaired_by) for r in dropped.where("line like 't2%'").collect()}
+    broken = ["title_parsed_correctly"]
+    assert titles == {(30, "t2\tmovie\tTwo\tTwo\t2\t1991\t\\N\t\\N\tWar"): (broken, None),
+                      (3, "t2\tmovie\tToo\t\\N\t2000\t\\N\t\\N\t\\N\tSport"): (broken, None)}
+
+    # A later load puts the title right; loads that are in quarantine already add nothing.
+    kept = quarantine.Quarantine(spark, f"{scratch}/quarantine")
+    columns = {"title_basics": ["tconst", "isadult"]}
+
+    def load(*rows):
+        landed = spark.createDataFrame([(t, a, day(n)) for t, a, n in rows], "tconst string, isadult string, load_dt timestamp")
+        kept.add({"title_basics": landed}, columns, [day(n) for n in sorted({n for *_, n in rows})])
+
+    load(("a", "5", 1), ("a", "5", 1), (None, None, 1), ("b", "0", 1))
+    load(("b", "x", 2), ("a", "1", 2), ("a", "0", 3))
+    load(("a", "5", 1), ("a", "x", 4))
+    found = sorted((r.load_dt.day, r.line, len(r.broken_rules), r.repaired_by and r.repaired_by.day) for r in kept.rows().collect())
+    assert found == [(1, "\\N\t\\N", 2, None), (1, "a\t5", 1, 2), (1, "a\t5", 1, 2), (2, "b\tx", 1, None), (4, "a\tx", 1, None)]
+
+
 def test_reference_sql_agrees(spark, sf_small):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -152,7 +174,8 @@ def test_reference_sql_agrees(spark, sf_small):
     for query, sql in ((daily.warehouse_daily_refresh, daily.WAREHOUSE_DAILY_REFRESH_SQL),
                        (history.genre_stats_by_load, history.GENRE_STATS_BY_LOAD_SQL),
                        (history.title_history, history.TITLE_HISTORY_SQL),
-                       (withdrawal.withdraw_bad_load, withdrawal.WITHDRAW_BAD_LOAD_SQL)):
+                       (withdrawal.withdraw_bad_load, withdrawal.WITHDRAW_BAD_LOAD_SQL),
+                       (quarantine.dropped_rows_quarantine, quarantine.DROPPED_ROWS_QUARANTINE_SQL)):
         assert rows(query(spark, sf_small).collect()) == rows(con.sql(sql).fetchall()), query.__name__
 
 
