@@ -67,7 +67,7 @@ def credit_rows(cleaned: DataFrame) -> DataFrame:
 
 def feed_rows(wh: Warehouse, feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The feeds' rows in the shape of the silver tables, before their rules; ratings have no such table."""
-    landed = {name: landed_rows(feed) for name, feed in feeds.items()}
+    landed = {name: wh.permitted(landed_rows(feed)) for name, feed in feeds.items()}
     built = {}
     if "title_updates" in landed:
         episodes, ratings = wh.table("bronze_title_episode"), wh.table("bronze_title_ratings")

@@ -30,7 +30,7 @@ def apply_loads(warehouse: Warehouse, target: KeyedTarget, changes: DataFrame) -
     """
     spark = warehouse.spark
     staged_path = scratch_path(spark, f"staged_{target.name}")
-    changes.write.parquet(staged_path)
+    warehouse.permitted(changes).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     # The distinct load times: one scalar per load.
     loads = [r["load_dt"] for r in staged.select("load_dt").distinct().orderBy("load_dt").collect()]

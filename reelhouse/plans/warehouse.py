@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import inferred_types
 from reelhouse.operators.changes import change_feed
+from reelhouse.operators.erase import holds_people, without_people
 from reelhouse.operators.loads import changes_per_load, load_images, state_after
 from reelhouse.operators.profile import missing_values
 from reelhouse.operators.quality import RuleLog
@@ -73,6 +74,9 @@ GOLD = tuple(t.name for t in gold.DIMENSIONS + gold.FACTS)
 RULE_LOG = "rule_log"
 RULE_LOG_SCHEMA = "load_dt timestamp, rule string, table_name string, passed bigint, failed bigint"
 
+#: People who asked to be erased; no load brings them back.
+ERASED = "erased_people"
+
 DEFAULT_FIRST_LOAD = dt.datetime(2026, 4, 30, tzinfo=dt.timezone.utc)
 
 
@@ -129,6 +133,17 @@ class Warehouse:
         self._show(name)
         return int(observation.get["rows"])
 
+    def permitted(self, rows: DataFrame) -> DataFrame:
+        """Arriving ``rows`` without the people who asked to be erased."""
+        erased = self.store.read(ERASED) if holds_people(rows) else None
+        return rows if erased is None else without_people(rows, erased)
+
+    def rewrite(self, name: str, rows: DataFrame) -> int:
+        """Replace the stored rows of a table of any kind; ids that are no longer in use stay taken."""
+        if name in gold.TARGETS:
+            return self.write_keyed(gold.TARGETS[name], rows, self.store.meta(name).get("max_id", 0))
+        return self._write(name, rows)
+
     def upsert_table(self, target: KeyedTarget, changes: DataFrame) -> int:
         """Fold ``changes`` into ``target``'s latest version and write the result as the next one.
 
@@ -197,7 +212,7 @@ class Warehouse:
 
     def load_bronze_table(self, landing: Landing, name: str, load_dt: dt.datetime) -> DataFrame:
         """Land one input as ``bronze_<name>`` and return the written table."""
-        self._write(f"bronze_{name}", landing.bronze(name, load_dt))
+        self._write(f"bronze_{name}", self.permitted(landing.bronze(name, load_dt)))
         return self.table(f"bronze_{name}")
 
     def load_typed_table(self, landing: Landing, name: str, load_dt: dt.datetime) -> DataFrame:
@@ -205,7 +220,7 @@ class Warehouse:
 
         Finding the types takes a pass of its own over the input.
         """
-        texts = landing.bronze(name, load_dt)
+        texts = self.permitted(landing.bronze(name, load_dt))
         types = inferred_types(texts, [c for c in texts.columns if c not in AUDIT_COLUMNS])
         self._write(f"typed_{name}", texts.withColumns({c: F.col(f"`{c}`").cast(t) for c, t in types.items()}))
         return self.table(f"typed_{name}")
@@ -220,7 +235,7 @@ class Warehouse:
         """Every table of a refresh: the tables it reads, and the job that writes it."""
         steps: dict[str, tuple[tuple[str, ...], Callable[[], int]]] = {}
         for n in INPUTS:
-            steps[f"bronze_{n}"] = ((), lambda n=n: self._write(f"bronze_{n}", landing.bronze(n, load_dt)))
+            steps[f"bronze_{n}"] = ((), lambda n=n: self._write(f"bronze_{n}", self.permitted(landing.bronze(n, load_dt))))
         for t in SILVER:
             inputs = silver.INPUTS_OF[t]
             steps[t] = (tuple(f"bronze_{n}" for n in inputs),

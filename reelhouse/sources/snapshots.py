@@ -86,6 +86,10 @@ class SnapshotStore:
             out = [] if dropped else out + [path]
         return out
 
+    def names(self) -> list[str]:
+        """Every table that was ever written here, dropped ones included."""
+        return [entry.name for entry in fs.list_dir(self.spark, self.root) if entry.is_dir]
+
     def exists(self, name: str) -> bool:
         return self.latest_path(name) is not None
 
@@ -154,3 +158,17 @@ class SnapshotStore:
             fs.delete(self.spark, written)
             _WRITTEN.discard(fs.qualify(self.spark, written))
         return True
+
+    def drop_earlier(self, name: str) -> list[str]:
+        """Delete all versions before the newest one that this process wrote; returns the others, which stay on disk."""
+        newest, others = self.latest_path(name), []
+        for _, path, _ in self._versions(name):
+            if path == newest:
+                continue
+            written = fs.qualify(self.spark, path)
+            if written in _WRITTEN:
+                fs.delete(self.spark, path)
+                _WRITTEN.discard(written)
+            else:
+                others.append(path)
+        return others
