@@ -186,17 +186,33 @@ def decompress_file(spark: SparkSession, src: str, dst: str) -> None:
     fs.delete(spark, staging)
 
 
-def decompress_folder(spark: SparkSession, src_folder: str, dst_folder: str) -> list[str]:
+# Not found in text, so every line is a single field and is written as it was read.
+_WHOLE_LINES = {"header": "true", "sep": "\x01", "quote": "", "escape": "", "ignoreLeadingWhiteSpace": "false",
+                "ignoreTrailingWhiteSpace": "false"}
+
+
+def decompress_in_parts(spark: SparkSession, src: str, dst: str, parts: int) -> None:
+    """Write the plain text of one gzip dump as the folder ``dst`` of ``parts`` files, each with the header line.
+
+    One task has to read the gzip stream, but it deals the lines out at once, so they are written in parallel and
+    later reads of the folder are parallel too. The order of lines is not kept.
+    """
+    lines = spark.read.format("csv").options(**_WHOLE_LINES).load(src)
+    lines.repartition(parts).write.mode("errorifexists").format("csv").options(**_WHOLE_LINES).save(dst)
+
+
+def decompress_folder(spark: SparkSession, src_folder: str, dst_folder: str, parts: int | None = None) -> list[str]:
     """Decompress every ``*.gz`` file of ``src_folder`` into ``dst_folder`` (name without ``.gz``).
 
-    Files are decompressed concurrently, one Spark job each. Returns the
-    paths written.
+    Files are decompressed concurrently, one Spark job each. With ``parts``, each becomes a folder of that many plain
+    files, which suits large dumps; :func:`read_tsv` reads either. Returns the paths written.
     """
     fs.mkdirs(spark, dst_folder)
     jobs = [(e.path, f"{dst_folder.rstrip('/')}/{e.name[:-3]}")
             for e in fs.list_dir(spark, src_folder) if not e.is_dir and e.name.endswith(".gz")]
     with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
-        for future in [pool.submit(decompress_file, spark, s, d) for s, d in jobs]:
+        for future in [pool.submit(decompress_in_parts, spark, s, d, parts) if parts else pool.submit(decompress_file, spark, s, d)
+                       for s, d in jobs]:
             future.result()
     return [d for _, d in jobs]
 

@@ -70,6 +70,22 @@ def test_decompress_round_trip(spark, scratch):
         assert f.read() == HEADER + "".join(ROWS)
 
 
+def test_decompress_in_parts_keeps_every_line(spark, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    more = [f"tt1{i:06d}\tmovie\t#{i} \\ '\"\tÉtat, {i}\t0\t\\N\t\t \t\n" for i in range(500)]
+    _write(os.path.join(src, "title.basics.tsv.gz"), HEADER + "".join(ROWS + more), compress=True)
+    (folder,) = decompress_folder(spark, src, os.path.join(scratch, "out"), parts=3)
+    texts = []
+    for name in os.listdir(folder):
+        if name.startswith("part-"):
+            with open(os.path.join(folder, name), encoding="utf-8") as f:
+                texts.append(f.readlines())
+    assert len(texts) == 3 and all(lines[0] == HEADER and len(lines) > 1 for lines in texts)
+    assert sorted(line for lines in texts for line in lines[1:]) == sorted(ROWS + more)
+    assert {r.file_name: r.rows for r in data_row_counts(spark, [folder]).collect()} == {"title.basics.tsv": 503}
+
+
 def test_write_tsv_round_trip(spark, scratch):
     df = spark.createDataFrame([("gb", "United Kingdom"), ("zz", ""), (None, " x ")], "code string, country string")
     path = os.path.join(scratch, "list")
