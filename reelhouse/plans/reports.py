@@ -80,12 +80,16 @@ def credits_per_person(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_people_by_titles_of(fact_work: DataFrame, dim_person: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` people with the most distinct titles; only these k rows meet the people for their names."""
-    per = fact_work.groupBy("person_id", "nconst").agg(F.count_distinct("title_id").alias("titles"))
+    """The ``k`` people with the most distinct titles.
+
+    Names break ties, so everybody with a title count that reaches the top ``k`` meets the people, and nobody else.
+    """
+    per = fact_work.groupBy("person_id").agg(F.count_distinct("title_id").alias("titles"))
+    reached = per.orderBy(F.desc("titles")).limit(k).select("titles").distinct()
+    named = per.join(F.broadcast(reached), "titles", "left_semi").join(
+        dim_person.select("person_id", "nconst", "primaryname"), "person_id")
     order = [F.desc("titles"), F.asc("nconst")]
-    top = per.orderBy(*order).limit(k)
-    named = dim_person.select("person_id", "primaryname").join(F.broadcast(top), "person_id")
-    return _ranked(named, order).select("rank", "nconst", "primaryname", "titles")
+    return _ranked(named.orderBy(*order).limit(k), order).select("rank", "nconst", "primaryname", "titles")
 
 
 def top_people_by_titles(spark: SparkSession, folder: str) -> DataFrame:
