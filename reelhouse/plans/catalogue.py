@@ -43,12 +43,12 @@ def title_records(titles: DataFrame, genres: DataFrame, credits: DataFrame, peop
 
 
 def title_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every title as a nested record, written as files with one JSON object per line and read back."""
-    wh = warehouse_for(spark, folder)
-    records = title_records(*[wh.table(t) for t in (
-        "dim_title", "fact_genre", "fact_work", "dim_person", "fact_regional_release", "dim_region")])
+    """Every title as a nested record, written as gzip files with one JSON object per line and read back."""
+    names = ("dim_title", "fact_genre", "fact_work", "dim_person", "fact_regional_release", "dim_region")
+    wh = warehouse_for(spark, folder, names=names)
+    records = title_records(*[wh.table(t) for t in names])
     path = scratch_path(spark, "title_documents")
-    records.write.json(path)
+    records.write.json(path, compression="gzip")
     return spark.read.schema(records.schema).json(path)
 
 

@@ -1,6 +1,7 @@
 """The keyed fold: NULL-ignoring updates, late and replayed batches, stable ids, change feed."""
 
 import datetime as dt
+import os
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -76,3 +77,13 @@ def test_any_batching_order_or_replay_gives_same_values(spark, rows, cut, data):
     assert values(state) == values(whole)
     ids = [r.id for r in public_view(TARGET, state).collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+def test_first_load_leaves_no_numbered_copy(spark, scratch):
+    batch(spark, [("b", 1, "x", 1), ("a", 1, "y", None), ("b", 2, None, 5)]).write.parquet(f"{scratch}/changes")
+    result = upsert(TARGET, None, spark.read.parquet(f"{scratch}/changes"))
+    assert view(result.table) == [(1, "a", "y", None), (2, "b", "x", 5)]
+    folder = result.folder.removeprefix("file:")
+    assert os.path.isdir(folder)
+    result.release()
+    assert not os.path.exists(folder)
