@@ -107,13 +107,14 @@ def profile_files(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every delimited file in ``folder``, whole.
 
     The folder listing happens once on the driver; each file becomes one
-    scan in a single unioned plan.
+    scan in a single unioned plan. A gzip file is read by one task, which
+    shares out the rows before they are profiled.
     """
-    out = None
+    out, shared = None, int(spark.conf.get("spark.sql.shuffle.partitions"))
     for entry in fs.list_dir(spark, folder):
         if entry.is_dir:
             continue
-        part = _file_profile(read_tsv(spark, entry.path), entry.name)
+        part = _file_profile(read_tsv(spark, entry.path, partitions=shared if entry.name.endswith(".gz") else None), entry.name)
         out = part if out is None else out.unionByName(part)
     if out is None:
         return spark.createDataFrame([], "file_name string, column_name string, rows bigint, nulls bigint, "
