@@ -2,6 +2,7 @@ import datetime as dt
 import gzip
 import os
 
+from reelhouse.plans.profiling import profile_files
 from reelhouse.sources.tsv import (decompress_folder, data_row_counts, file_row_counts, read_dump, read_tsv,
                                    with_line_numbers, write_tsv)
 
@@ -59,6 +60,18 @@ def test_file_row_counts_mixed_layouts(spark, scratch):
     assert got == {"a.tsv.gz": (9, 3), "codes.tsv": (2, 2)}
 
 
+def test_file_row_counts_sort_no_lines(spark, scratch):
+    _write(os.path.join(scratch, "a.tsv.gz"), HEADER + "".join(ROWS), compress=True)
+    assert "SortAggregate" not in file_row_counts(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_profile_shares_out_the_rows_of_gzip_files(spark, scratch):
+    _write(os.path.join(scratch, "a.tsv.gz"), HEADER + "".join(ROWS), compress=True)
+    profiled = profile_files(spark, scratch)
+    assert "Repartition" in profiled._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.column_name: (r.rows, r.nulls) for r in profiled.collect()}["endYear"] == (3, 3)
+
+
 def test_decompress_round_trip(spark, scratch):
     src = os.path.join(scratch, "in")
     os.makedirs(src)
