@@ -3,6 +3,7 @@ import gzip
 import os
 
 from reelhouse.plans.profiling import profile_files
+from reelhouse.sources.landing import Landing
 from reelhouse.sources.tsv import (decompress_folder, data_row_counts, file_row_counts, read_dump, read_tsv,
                                    with_line_numbers, write_tsv)
 
@@ -118,3 +119,24 @@ def test_line_numbers_follow_file_order(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(got) == 5000
     assert all(int(r.n) == r.line_no for r in got)
+
+
+def test_a_dump_in_several_files_is_one_dump(spark, scratch):
+    dump = os.path.join(scratch, "in", "title.basics.tsv.gz")
+    os.makedirs(dump)
+    _write(os.path.join(dump, "part-0.gz"), HEADER + "".join(ROWS[:2]), compress=True)
+    _write(os.path.join(dump, "part-1.gz"), HEADER + ROWS[2], compress=True)
+    landed = Landing(spark, os.path.join(scratch, "in"), layout="dumps").bronze("title_basics", L)
+    assert sorted(r.tconst for r in landed.collect()) == ["tt0000001", "tt0000002", "tt0000003"]
+    written = decompress_folder(spark, os.path.join(scratch, "in"), os.path.join(scratch, "plain"))
+    assert [tuple(r) for r in data_row_counts(spark, written).collect()] == [("title.basics.tsv", 3)]
+
+
+def test_rows_of_a_gzip_file_are_dealt_out_unsorted(spark, scratch, capfd):
+    path = os.path.join(scratch, "codes.tsv.gz")
+    _write(path, "code\n" + "".join(f"c{n:04d}\n" for n in range(1000)), compress=True)
+    rows = read_tsv(spark, path, partitions=4)
+    rows.explain()
+    assert "RoundRobinPartitioning" not in capfd.readouterr().out
+    sizes = [len(part) for part in rows.rdd.glom().collect()]
+    assert len(sizes) == 4 and min(sizes) > 150 and sum(sizes) == 1000
