@@ -4,8 +4,8 @@ import duckdb
 import pytest
 from pyspark.sql import Row
 
-from reelhouse.plans import catalogue
-from reelhouse.sources.landing import INPUTS
+from reelhouse.plans import catalogue, reports
+from reelhouse.sources.landing import INPUTS, read_table
 
 
 def _plain(value):
@@ -28,3 +28,14 @@ def test_reference_sql_agrees(spark, request, folder, query, sql):
     found, expected = query(spark, folder), con.sql(sql)
     assert found.columns == expected.columns
     assert sorted(map(repr, map(_plain, found.collect()))) == sorted(map(repr, map(_plain, expected.fetchall())))
+
+
+def test_reports_need_only_the_inputs_of_their_tables(spark, sf_small, scratch):
+    inputs = {"credits": ("title_basics", "title_ratings", "title_episode", "title_principals", "title_crew", "name_basics"),
+              "releases": ("title_basics", "title_ratings", "title_episode", "title_akas")}
+    for folder, names in inputs.items():
+        for name in names:
+            read_table(spark, sf_small, name).write.parquet(f"{scratch}/{folder}/{name}.parquet")
+    assert reports.credits_per_person(spark, f"{scratch}/credits").count() > 0
+    assert reports.frequent_collaborators(spark, f"{scratch}/credits").count() > 0
+    assert catalogue.catalogue_cube(spark, f"{scratch}/releases").count() > 0
