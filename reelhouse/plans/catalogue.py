@@ -90,9 +90,10 @@ def figures_by_attributes(titles: DataFrame, genres: DataFrame, releases: DataFr
 
 def catalogue_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The cube over the warehouse, written as a table."""
-    wh = warehouse_for(spark, folder)
+    names = ("dim_title", "fact_genre", "fact_regional_release")
+    wh = warehouse_for(spark, folder, names=names)
     path = scratch_path(spark, "catalogue_cube")
-    figures_by_attributes(wh.table("dim_title"), wh.table("fact_genre"), wh.table("fact_regional_release")).write.parquet(path)
+    figures_by_attributes(*[wh.table(t) for t in names]).write.parquet(path)
     return spark.read.parquet(path)
 
 
