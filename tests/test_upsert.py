@@ -87,3 +87,22 @@ def test_first_load_leaves_no_numbered_copy(spark, scratch):
     assert os.path.isdir(folder)
     result.release()
     assert not os.path.exists(folder)
+
+
+def test_later_load_leaves_nothing_behind(spark, scratch):
+    first = apply(spark, None, [("a", 1, "x", 1), ("b", 1, "y", 2)])
+    result = upsert(TARGET, first, batch(spark, [("b", 2, "z", None), ("c", 2, "w", 3)]))
+    assert view(result.table) == [(1, "a", "x", 1), (2, "b", "z", 2), (3, "c", "w", 3)]
+    folder = result.folder.removeprefix("file:")
+    assert os.path.isdir(folder)
+    result.release()
+    assert not os.path.exists(folder)
+
+
+def test_whole_dump_folds_like_any_batch(spark):
+    first = apply(spark, None, [("a", 1, "x", 1), (None, 1, "n", 7), ("gone", 1, "y", 2)])
+    dump = batch(spark, [("a", 2, None, 5), (None, 2, "m", None), ("new", 2, "w", 3), ("new", 2, "v", None)])
+    whole = upsert(TARGET, first, dump, all_touched=True)
+    assert view(whole.table.where("key is not null")) == [(2, "a", "x", 5), (3, "gone", "y", 2), (4, "new", "w", 3)]
+    assert view(whole.table.where("key is null")) == [(1, None, "m", 7)]
+    whole.release()
