@@ -6,6 +6,7 @@ import os
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from reelhouse.operators import ids
 from reelhouse.operators.changes import apply_change_feed, change_feed
 from reelhouse.operators.upsert import KeyedTarget, public_view, upsert
 
@@ -106,3 +107,11 @@ def test_whole_dump_folds_like_any_batch(spark):
     assert view(whole.table.where("key is not null")) == [(2, "a", "x", 5), (3, "gone", "y", 2), (4, "new", "w", 3)]
     assert view(whole.table.where("key is null")) == [(1, None, "m", 7)]
     whole.release()
+
+
+def test_large_inputs_are_sorted_in_more_parts(spark, scratch, monkeypatch):
+    spark.range(20000).write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    assert ids.range_count(rows) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(ids, "_PART_BYTES", 1000)
+    assert ids.range_count(rows) > 40
