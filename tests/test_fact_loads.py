@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from reelhouse.plans import gold
+from reelhouse.plans.warehouse import Warehouse
+from reelhouse.sources.tsv import AUDIT_COLUMNS
 
 DAY = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 AUDIT = "load_dt timestamp, source_file_path string, source_file_version timestamp"
@@ -27,3 +29,16 @@ def test_first_loads_find_titles_while_sorting(spark):
     assert plan.count("Join") == 1  # on people only
     order = [r[0] for r in ranged.select("tconst").withColumn("p", F.spark_partition_id()).collect()]
     assert order == sorted(order)
+
+
+def test_versions_of_looked_up_ids_are_not_stored(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    rows = _credits(spark).select(F.lit(1).alias("title_id"), "tconst", F.lit(2).alias("person_id"), "nconst", "category", "job",
+                                  F.col("characters").alias("character"), *AUDIT_COLUMNS)
+    later = rows.withColumn("load_dt", F.col("load_dt") + F.expr("interval 1 day"))
+    for changes in (rows, later):
+        wh.upsert_table(gold.FACT_WORK, changes, whole=True)
+        assert sorted(wh.store.read("fact_work").columns) == sorted(gold.FACT_WORK.public_columns)
+        assert sorted(wh.state("fact_work").columns) == sorted(gold.FACT_WORK.state_columns())
+    assert wh.state("fact_work").where("_seq__title_id = load_dt and _tie__person_id = 'file'").count() == 40 * 3
+    assert wh.table("fact_work").agg(F.min("load_dt") == F.max("load_dt"), F.max("work_surr_key")).first()[:] == (True, 120)
