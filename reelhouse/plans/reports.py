frequent_collaborators: move only the credits of busy people

Symptom: frequent_collaborators moves every credit between machines several times to find a hundred pairs.
Evidence: on 5.7 million credits, de-duplicating all of them, counting titles again in each round and joining both to people took about 280 of the query's 823 MB of shuffle.
Fix: people are counted once by their credits, an upper bound of their titles. The search starts with the busiest ones, and a short list of people is sent to the credits instead of moving the credits to it. Results are the same.
Effect: at 1 GB of input CPU 2418 -> 1825 s, shuffle 8.38 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.98 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 10891 -> 8162 s, shuffle 53.66 -> 35.20 GB, spill 5.49 -> 3.96 GB, read 20.44 -> 23.26 GB, longest task 66 -> 71 s, peak JVM execution memory of a task 1174 -> 906 MB; with hot keys, at 1 GB of input CPU 2308 -> 1764 s, shuffle 8.18 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.65 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 646 -> 503 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.plans.gold import STAR_SCHEMA_SQL
 from reelhouse.plans.warehouse import warehouse_for
+from reelhouse.session import scratch_path
 from reelhouse.sources.landing import read_table
 
 
@@ -315,13 +316,19 @@ def crew_principal_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- collaborations ------------------------------------------------------------------
 
-def _pair_counts(person_titles: DataFrame, degrees: DataFrame, threshold: int) -> DataFrame:
-    """Shared titles of pairs of people who each have at least ``threshold`` titles."""
-    heavy = degrees.filter(F.col("degree") >= threshold).select("nconst")
-    members = person_titles.join(heavy, "nconst", "left_semi")
-    a = members.select(F.col("title_id"), F.col("nconst").alias("nconst_a"))
-    b = members.select(F.col("title_id").alias("b_title"), F.col("nconst").alias("nconst_b"))
-    return (a.join(b, (F.col("title_id") == F.col("b_title")) & (F.col("nconst_a") < F.col("nconst_b")))
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back; its size is then known, and Spark sends a small table to a large one to join them."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _pair_counts(credits: DataFrame, people: DataFrame) -> DataFrame:
+    """Shared titles of each pair of these ``people``."""
+    members = credits.join(people, "nconst", "left_semi").distinct()
+    a = members.select("title_id", F.col("nconst").alias("nconst_a"))
+    b = members.select("title_id", F.col("nconst").alias("nconst_b"))
+    return (a.join(b, "title_id").filter(F.col("nconst_a") < F.col("nconst_b"))
             .groupBy("nconst_a", "nconst_b").agg(F.count(F.lit(1)).alias("shared_titles")))
 
 
@@ -329,27 +336,28 @@ def frequent_collaborators_of(fact_work: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` pairs of people sharing the most titles, exactly, without pairing everyone.
 
     A pair sharing ``s`` titles needs both people to have at least ``s``
-    titles. So pairs are only formed among people whose title count reaches
+    credits. So pairs are only formed among people whose credits reach
     a threshold ``T``; if at least ``k`` of the pairs found share ``T`` or
     more titles, they contain the exact top ``k`` (every pair that reaches
-    ``T`` was counted). Otherwise ``T`` is lowered to the ``k``-th best count
-    seen so far (or divided by four) and the search repeats; at ``T = 1``
-    everybody takes part. Each round only moves a few scalars to the driver.
+    ``T`` was counted). The search starts with the ``k`` busiest people. While
+    it fails, ``T`` is lowered to the ``k``-th best count seen so far (or
+    divided by four) and it repeats; at ``T = 1`` everybody takes part.
+    Credits are only moved for people who reach ``T``, and each round brings
+    at most ``k`` counts to the driver.
     """
-    person_titles = (fact_work.filter(F.col("nconst").isNotNull() & F.col("title_id").isNotNull())
-                     .select("nconst", "title_id").distinct().checkpoint())
-    degrees = person_titles.groupBy("nconst").agg(F.count(F.lit(1)).alias("degree"))
-    top_degrees = [r["degree"] for r in degrees.orderBy(F.desc("degree")).limit(20).collect()]
-    threshold = max(1, top_degrees[-1] if top_degrees else 1)
+    credits = (fact_work.filter(F.col("nconst").isNotNull() & F.col("title_id").isNotNull())
+               .select("nconst", "title_id"))
+    people = _stored(credits.groupBy("nconst").agg(F.count(F.lit(1)).alias("credits")), "credit-counts")
+    busiest = people.orderBy(F.desc("credits")).limit(k).agg(F.min("credits")).first()[0]
+    threshold = busiest or 1
     order = [F.desc("shared_titles"), F.asc("nconst_a"), F.asc("nconst_b")]
     while True:
-        pairs = _pair_counts(person_titles, degrees, threshold).checkpoint()
-        reaching = pairs.filter(F.col("shared_titles") >= threshold)
-        if threshold <= 1 or reaching.count() >= k:
-            top = reaching.orderBy(*order).limit(k)
+        busy = _stored(people.filter(F.col("credits") >= threshold).select("nconst"), "busy-people")
+        top = _pair_counts(credits, busy).orderBy(*order).limit(k).checkpoint()
+        best = [r["shared_titles"] for r in top.select("shared_titles").collect()]
+        if threshold <= 1 or (len(best) == k and min(best) >= threshold):
             return _ranked(top, order).select("rank", "nconst_a", "nconst_b", "shared_titles")
-        best = [r["shared_titles"] for r in pairs.orderBy(F.desc("shared_titles")).limit(k).collect()]
-        threshold = best[-1] if len(best) >= k else max(1, threshold // 4)
+        threshold = min(best) if len(best) == k else max(1, threshold // 4)
 
 
 def frequent_collaborators(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import itertools
 from collections import Counter
 
-from reelhouse.plans.reports import frequent_collaborators_of, genre_pairs_of, top_people_by_titles_of
+from reelhouse.plans.reports import _pair_counts, _stored, frequent_collaborators_of, genre_pairs_of, top_people_by_titles_of
 
 
 def fact_rows():
@@ -44,6 +44,25 @@ def test_frequent_collaborators_matches_brute_force(spark):
         assert got == want
 
 
+def test_frequent_collaborators_with_repeated_credits_and_missing_ids(spark):
+    # One person has most credits, all on one title; others share more titles with fewer credits.
+    rows = [(1, "nm_many")] * 50 + [(1, "nm_a"), (None, "nm_a"), (None, "nm_b"), (2, None), (2, None)]
+    rows += [(t, n) for t in range(2, 6) for n in ("nm_a", "nm_b")] + [(5, "nm_a"), (5, "nm_c")]
+    fw = spark.createDataFrame(rows, "title_id long, nconst string")
+    known = [(t, n) for t, n in rows if t is not None]
+    for k in (1, 2, 20):
+        got = [tuple(r)[1:] for r in frequent_collaborators_of(fw, k=k).orderBy("rank").collect()]
+        assert got == brute_pairs(known)[:k]
+    assert frequent_collaborators_of(fw.limit(0)).collect() == []
+
+
+def test_short_list_of_people_is_sent_to_the_credits(spark):
+    credits = spark.range(1000).selectExpr("id as title_id", "concat('nm', id % 7) as nconst")
+    people = _stored(credits.select("nconst").distinct(), "people")
+    plan = _pair_counts(credits, people)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [nconst" in plan
+
+
 def test_genre_pairs_matches_brute_force(spark):
     rows = [("t1", "Drama"), ("t1", "Action"), ("t2", "Drama"), ("t2", "Action"), ("t2", "War"),
             ("t3", "Drama"), ("t4", "Action"), ("t4", "War")]
